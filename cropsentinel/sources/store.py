@@ -1,0 +1,105 @@
+"""A keyed, versioned Parquet table with an append-only commit log.
+
+Each merge writes a complete new version into its own fresh folder and then
+publishes it by creating the next commit file exclusively.  A commit file
+names the data folder and every batch id applied so far, so
+
+* readers only ever see committed versions;
+* a batch id already in the log is skipped, so a replayed batch (after a
+  restart) is never applied twice;
+* two writers racing for the same version cannot both win: the loser's
+  exclusive create fails and it retries on top of the winner.
+
+Files go through the Hadoop FileSystem API, so the table works on local
+disk, HDFS or object stores alike.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    """A table stored as successive full versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.path).getFileSystem(conf)
+
+    # -- commit log -----------------------------------------------------
+    def _commit_dir(self):
+        return self._Path(f"{self.path}/_commits")
+
+    def _latest_commit(self) -> dict | None:
+        d = self._commit_dir()
+        if not self._fs.exists(d):
+            return None
+        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
+        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not versions:
+            return None
+        stream = self._fs.open(self._Path(f"{self.path}/_commits/{versions[-1]:010d}.json"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _try_commit(self, version: int, record: dict) -> bool:
+        target = self._Path(f"{self.path}/_commits/{version:010d}.json")
+        try:
+            out = self._fs.create(target, False)
+        except Exception:  # the version was committed by another writer
+            return False
+        try:
+            out.write(json.dumps(record).encode("utf-8"))
+        finally:
+            out.close()
+        return True
+
+    # -- reading ----------------------------------------------------------
+    def version(self) -> int:
+        head = self._latest_commit()
+        return -1 if head is None else head["version"]
+
+    def applied_batches(self) -> set[str]:
+        head = self._latest_commit()
+        return set() if head is None else set(head["batches"])
+
+    def read(self) -> DataFrame:
+        head = self._latest_commit()
+        if head is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(head["data"])
+
+    # -- writing ----------------------------------------------------------
+    def merge(
+        self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> int:
+        """Apply ``batch`` once: write ``combine(current, batch)`` as the next version."""
+        for _ in range(20):
+            head = self._latest_commit()
+            applied = [] if head is None else list(head["batches"])
+            if batch_id in applied:
+                return head["version"]
+            version = 0 if head is None else head["version"] + 1
+            data = f"{self.path}/data/{version:010d}-{uuid.uuid4().hex}"
+            merged = combine(self.read(), batch).select(*self.schema.fieldNames())
+            merged.write.mode("errorifexists").parquet(data)
+            record = {"version": version, "data": data, "batches": applied + [batch_id]}
+            if self._try_commit(version, record):
+                return version
+        raise RuntimeError(f"could not commit batch {batch_id} to {self.path}")
