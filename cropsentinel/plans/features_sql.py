@@ -207,7 +207,7 @@ m AS (
     median(production_area_ratio) AS m11, median(early_warning_score) AS m12
   FROM c5
 ),
-ct AS (
+ct AS MATERIALIZED (
   SELECT CAST(dense_rank() OVER (ORDER BY region) - 1 AS INT) AS region_code,
     CAST(dense_rank() OVER (ORDER BY crop) - 1 AS INT) AS crop_code, year,
     coalesce(area_ha, m1) AS area_ha, coalesce(production_kg, m2) AS production_kg,

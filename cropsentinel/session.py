@@ -53,3 +53,42 @@ def materialize(df):
     """Cut lineage by checkpointing ``df`` into the shared folder (eager)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    The package source is zipped in memory, written to the shared folder and
+    registered with ``addPyFile``, the same mechanism as ``--py-files``.
+    """
+    import io
+    import zipfile
+
+    import cropsentinel
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(cropsentinel.__file__))
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    target = f"{shared_dir(spark)}/cropsentinel/pyfiles/{uuid.uuid4().hex}/cropsentinel.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
