@@ -53,6 +53,46 @@ scored AS MATERIALIZED (
 
 _W = "WITH RECURSIVE "
 
+
+def score_ctes(source: str, keys: tuple[str, ...], prefix: str, models: tuple[str, ...] = ("boosted", "forest")) -> str:
+    """CTEs that score the rows of CTE ``source`` (keyed by ``keys``) with the stored models.
+
+    Defines ``{prefix}_scored(keys..., model, margin_0, margin_1, margin_2, prediction)``.
+    Needs ``WITH RECURSIVE``.
+    """
+    k = ", ".join(keys)
+    on = " AND ".join(f"c.{c} = w.{c}" for c in keys)
+    wk = ", ".join(f"w.{c}" for c in keys)
+    model_list = ", ".join(f"'{m}'" for m in models)
+    return f"""{prefix}_trees AS (SELECT DISTINCT model, tree_id, class_id FROM model_nodes WHERE model IN ({model_list})),
+{prefix}_walk AS (
+  SELECT {", ".join(f"s.{c}" for c in keys)}, t.model, t.tree_id, t.class_id, 0 AS node_id
+  FROM {source} s CROSS JOIN {prefix}_trees t
+  UNION ALL
+  SELECT {wk}, w.model, w.tree_id, w.class_id,
+    CASE WHEN {_FEATURE_VALUE} <= n.threshold THEN n.left_id ELSE n.right_id END
+  FROM {prefix}_walk w
+  JOIN model_nodes n ON n.model = w.model AND n.tree_id = w.tree_id
+    AND n.class_id = w.class_id AND n.node_id = w.node_id
+  JOIN {source} c ON {on}
+  WHERE n.feature IS NOT NULL
+),
+{prefix}_margins AS (
+  SELECT {wk}, w.model,
+    coalesce(sum(n.value) FILTER (WHERE w.class_id = 0), 0.0) AS margin_0,
+    coalesce(sum(n.value) FILTER (WHERE w.class_id = 1), 0.0) AS margin_1,
+    coalesce(sum(n.value) FILTER (WHERE w.class_id = 2), 0.0) AS margin_2
+  FROM {prefix}_walk w JOIN model_nodes n ON n.model = w.model AND n.tree_id = w.tree_id
+    AND n.class_id = w.class_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+  GROUP BY ALL
+),
+{prefix}_scored AS MATERIALIZED (
+  SELECT *, CAST(CASE WHEN margin_0 >= margin_1 AND margin_0 >= margin_2 THEN 0
+                      WHEN margin_1 >= margin_2 THEN 1 ELSE 2 END AS INT) AS prediction
+  FROM {prefix}_margins
+)"""
+
 PREDICT_FROZEN_MODEL_SQL = (
     _W + SCORED_CTE + "\nSELECT region, crop, year, model, margin_0, margin_1, margin_2, prediction FROM scored"
 )
