@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropsentinel.session import ship_package
+from cropsentinel.session import ship_package, spread
 
 # Largest node table accepted for broadcasting (rows).
 MAX_NODES = 5_000_000
@@ -200,7 +200,7 @@ def score(
                 yield out
 
     cols = list(dict.fromkeys(keep + feats))
-    return df.select(*cols).mapInPandas(run, out_schema)
+    return spread(df.select(*cols)).mapInPandas(run, out_schema)
 
 
 def score_wide(
@@ -236,4 +236,4 @@ def score_wide(
             yield out
 
     cols = list(dict.fromkeys(keep + feats))
-    return df.select(*cols).mapInPandas(run, out_schema)
+    return spread(df.select(*cols)).mapInPandas(run, out_schema)

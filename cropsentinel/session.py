@@ -92,3 +92,16 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread(df):
+    """Give CPU-heavy per-row Python work at least one partition per core.
+
+    Large inputs already have many partitions and pass through unchanged; a
+    small input (for example a compacted aggregate) is spread round-robin so
+    that the Python work is not confined to one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
