@@ -51,7 +51,11 @@ class PackedEnsemble:
 
 
 def pack_nodes(pdf: pd.DataFrame, name: str, features: Sequence[str], n_classes: int = 3) -> PackedEnsemble:
-    """Pack the node rows of one model (a pandas frame) into flat arrays."""
+    """Pack the node rows of one model (a pandas frame) into flat arrays.
+
+    A node without a feature is a leaf (a missing leaf value counts as 0); a
+    tree without a root node 0 contributes nothing.
+    """
     features = tuple(features)
     pdf = pdf.sort_values(["class_id", "tree_id", "node_id"]).reset_index(drop=True)
     pdf["gid"] = np.arange(len(pdf), dtype=np.int64)
@@ -70,22 +74,21 @@ def pack_nodes(pdf: pd.DataFrame, name: str, features: Sequence[str], n_classes:
     feature = pdf["feature"].map(index).fillna(-1).astype(np.int32).to_numpy()
     is_leaf = feature < 0
     roots_df = pdf[pdf["node_id"] == 0][key + ["gid"]]
-    trees = pdf[key].drop_duplicates()
-    if len(roots_df) != len(trees):
-        raise ValueError(f"model {name}: every tree needs a root node 0")
-    left_a = np.where(is_leaf, -1, left.fillna(-1).to_numpy()).astype(np.int32)
-    right_a = np.where(is_leaf, -1, right.fillna(-1).to_numpy()).astype(np.int32)
-    if ((left_a < 0) | (right_a < 0))[~is_leaf].any():
-        raise ValueError(f"model {name}: an inner node points to a missing child")
+    # A move to a missing child ends in one shared leaf worth 0.
+    dead_end = len(pdf)
+    left_a = np.where(is_leaf, -1, left.fillna(dead_end).to_numpy()).astype(np.int32)
+    right_a = np.where(is_leaf, -1, right.fillna(dead_end).to_numpy()).astype(np.int32)
+    # A missing threshold never sends a row left (x <= NaN is false).
+    threshold = pdf["threshold"].to_numpy(np.float64, na_value=np.nan)
     packed = PackedEnsemble(
         name=name,
         features=features,
-        feature=feature,
-        threshold=pdf["threshold"].fillna(0.0).to_numpy(np.float64),
-        left=left_a,
-        right=right_a,
-        value=np.where(is_leaf, pdf["value"].fillna(0.0).to_numpy(np.float64), 0.0),
-        cover=pdf["cover"].fillna(0.0).to_numpy(np.float64),
+        feature=np.append(feature, np.int32(-1)),
+        threshold=np.append(threshold, np.nan),
+        left=np.append(left_a, np.int32(-1)),
+        right=np.append(right_a, np.int32(-1)),
+        value=np.append(np.where(is_leaf, pdf["value"].fillna(0.0).to_numpy(np.float64), 0.0), 0.0),
+        cover=np.append(pdf["cover"].fillna(0.0).to_numpy(np.float64), 0.0),
         roots=roots_df["gid"].to_numpy(np.int32),
         tree_class=roots_df["class_id"].to_numpy(np.int32),
         tree_id=roots_df["tree_id"].to_numpy(np.int32),
