@@ -100,4 +100,14 @@ GROUP BY region, crop
 ORDER BY position LIMIT 20"""
 )
 
+STREAM_REQUEST_COUNTS_HOURLY_SQL = (
+    "WITH "
+    + _REQS
+    + """
+SELECT date_trunc('hour', requested_at) AS window_start, region, CAST(count(*) AS BIGINT) AS requests
+FROM reqs
+WHERE region IS NOT NULL AND received_at <= date_trunc('hour', requested_at) + INTERVAL 2 HOUR
+GROUP BY ALL"""
+)
+
 __all__ = ["REQUESTS_CTE"]

@@ -103,3 +103,61 @@ class VersionedTable:
             if self._try_commit(version, record):
                 return version
         raise RuntimeError(f"could not commit batch {batch_id} to {self.path}")
+
+
+class EpochLog:
+    """An append-only table written one micro-batch (epoch) at a time, exactly once.
+
+    Each epoch is written to a fresh folder and then published by creating
+    its marker file exclusively; an epoch whose marker exists is skipped, so
+    a batch replayed after a restart is never written twice.  Readers see
+    only published epochs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker(self, epoch: int):
+        return self._Path(f"{self.path}/_epochs/{epoch:012d}")
+
+    def committed(self, epoch: int) -> bool:
+        return self._fs.exists(self._marker(epoch))
+
+    def commit(self, epoch: int, df: DataFrame) -> None:
+        if self.committed(epoch):
+            return
+        data = f"{self.path}/data/{epoch:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(data)
+        try:
+            out = self._fs.create(self._marker(epoch), False)
+        except Exception:  # published meanwhile by another attempt
+            return
+        try:
+            out.write(data.encode("utf-8"))
+        finally:
+            out.close()
+
+    def _paths(self) -> list[str]:
+        d = self._Path(f"{self.path}/_epochs")
+        if not self._fs.exists(d):
+            return []
+        jio = self.spark.sparkContext._jvm.java.io
+        paths = []
+        for status in sorted(self._fs.listStatus(d), key=lambda s: s.getPath().getName()):
+            stream = self._fs.open(status.getPath())
+            try:
+                paths.append(jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine())
+            finally:
+                stream.close()
+        return paths
+
+    def read(self) -> DataFrame:
+        paths = self._paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
