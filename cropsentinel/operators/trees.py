@@ -57,6 +57,9 @@ def pack_nodes(pdf: pd.DataFrame, name: str, features: Sequence[str], n_classes:
     tree without a root node 0 contributes nothing.
     """
     features = tuple(features)
+    pdf = pdf.copy()
+    for c in ("left_id", "right_id", "threshold", "value", "cover"):
+        pdf[c] = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
     pdf = pdf.sort_values(["class_id", "tree_id", "node_id"]).reset_index(drop=True)
     pdf["gid"] = np.arange(len(pdf), dtype=np.int64)
     key = ["class_id", "tree_id"]
