@@ -26,9 +26,13 @@ def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_panel(spark, table_path(data_dir, "crop_panel"))
 
 
-def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed workbook rows with a usable key, exact repeats collapsed."""
-    usable, _ = split_usable(raw_panel(spark, data_dir))
+def typed_rows(spark: SparkSession, data_dir: str, collapse_repeats: bool = False) -> DataFrame:
+    """Typed workbook rows with a usable key.
+
+    Exact repeats are kept unless ``collapse_repeats``: the revision jobs
+    built on these rows are not changed by identical copies.
+    """
+    usable, _ = split_usable(raw_panel(spark, data_dir), collapse_repeats)
     return usable
 
 
@@ -63,7 +67,7 @@ def upsert_panel_revisions(
     """
     path = table or f"{job_dir(spark, 'upsert_panel_revisions')}/panel"
     store = VersionedTable(spark, path, PANEL_SCHEMA)
-    batch = typed_rows(spark, data_dir)
+    batch = typed_rows(spark, data_dir, collapse_repeats=True)
     store.merge(batch, batch_id or f"crop_panel@{data_dir}", merge_latest)
     return store.read()
 

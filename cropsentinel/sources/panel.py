@@ -91,15 +91,16 @@ def type_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs)
 
 
-def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_usable(raw: DataFrame, collapse_repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rows with a usable key, and the quarantined raw rows with a reason.
 
-    Exact repeats (rows sharing ``source_file`` and ``sheet_row`` are copies of
-    one workbook row) collapse to one row.
+    With ``collapse_repeats`` exact repeats (a workbook loaded twice) collapse
+    to one row with a hash ``distinct``.  Jobs that keep only the latest
+    release per key can skip it: identical repeats tie and collapse there.
     """
     flagged = raw.withColumn("quarantine_reason", missing_key_reason())
-    usable = type_rows(flagged.filter(F.col("quarantine_reason").isNull())).dropDuplicates(
-        ["source_file", "sheet_row"]
-    )
+    usable = type_rows(flagged.filter(F.col("quarantine_reason").isNull()))
+    if collapse_repeats:
+        usable = usable.distinct()
     rejected = flagged.filter(F.col("quarantine_reason").isNotNull())
     return usable, rejected

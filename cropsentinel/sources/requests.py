@@ -54,9 +54,13 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_requests(raw: DataFrame) -> DataFrame:
-    """One row per request_id (redeliveries are identical), names trimmed."""
+    """One row per request_id, names trimmed.
+
+    Redeliveries are identical rows, so a hash ``distinct`` removes them with
+    map-side partial aggregation.
+    """
     return (
-        raw.dropDuplicates(["request_id"])
+        raw.distinct()
         .withColumn("region", strip_ws("region"))
         .withColumn("crop", strip_ws("crop"))
     )
