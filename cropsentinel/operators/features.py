@@ -116,10 +116,8 @@ def full_clean(panel: DataFrame, recent: int = 2010, policy: int = 2005) -> Data
     df = panel.select("region", "crop", "year", "area_ha", "production_kg", "yield_kg_ha")
     df = group_median_fill(df, "area_ha", SERIES)
     df = df.withColumn("area_missing_flag", F.col("area_ha").isNull().cast("int"))
-    stats = df.agg(
-        F.median("area_ha").alias("_median_area_ha"), F.min("year").alias("_first_year")
-    )
-    df = attach_one_row(df, stats)
+    area_median = column_medians(df, ["area_ha"], finite_only=False)
+    df = attach_one_row(df, df.agg(F.min("year").alias("_first_year")).crossJoin(area_median))
     return df.select(
         "region",
         "crop",

@@ -1,11 +1,11 @@
 """Filling gaps with medians.
 
-Exact medians use Spark's ``median`` (the mean of the two middle values).
-A series median is a window over (region, crop), whose size is bounded by
-the number of years.  A column median is a one-row aggregate attached with
-a broadcast cross join (one row, so the broadcast size is fixed).  For very
-large panels ``approx_fill`` uses ``percentile_approx`` instead, which keeps
-a bounded sketch per task.
+Exact medians are the mean of the two middle values.  A series median is a
+window over (region, crop), whose size is bounded by the number of years.
+A column median is found by ``exact_medians`` (distributed narrowing, never
+one task holding the column) and attached as a literal.  ``approx_fill``
+uses ``percentile_approx`` instead, one cheap pass with a bounded sketch
+per task, for panels where an approximate fill value is acceptable.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsentinel.functions.numeric import finite_or_null
+from cropsentinel.operators.quantiles import exact_medians
 
 
 def group_median_fill(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
@@ -26,11 +27,9 @@ def group_median_fill(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame
 
 def column_medians(df: DataFrame, cols: Sequence[str], finite_only: bool = True) -> DataFrame:
     """One row holding the exact median of each column, named ``_median_<col>``."""
-    return df.agg(
-        *[
-            F.median(finite_or_null(c) if finite_only else F.col(c)).alias(f"_median_{c}")
-            for c in cols
-        ]
+    meds = exact_medians(df, cols, finite_only)
+    return df.sparkSession.range(1).select(
+        *[F.lit(meds[c]).cast("double").alias(f"_median_{c}") for c in cols]
     )
 
 

@@ -9,6 +9,7 @@ from cropsentinel.functions.labels import CATEGORY_CUTS, RISK_NAMES, risk_catego
 from cropsentinel.functions.numeric import safe_div
 from cropsentinel.operators.features import COMPACT_FEATURES, group_stats, series_window
 from cropsentinel.operators.ordering import rank_within, seeded_hash, top_k
+from cropsentinel.operators.quantiles import exact_quantiles
 from cropsentinel.plans.features import compact_history, full_warning_score
 from cropsentinel.plans.panel import current_panel, raw_panel
 from cropsentinel.sources.panel import PANEL_COLUMNS
@@ -46,15 +47,18 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("_c")
     ).select("_c.field", "_c.v")
-    q = F.percentile("v", [0.25, 0.5, 0.75])
     stats = stacked.groupBy("field").agg(
         F.count("v").cast("bigint").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        q.alias("_q"),
         F.max("v").alias("max"),
     )
+    quartiles = exact_quantiles(panel, DESCRIBED, [0.25, 0.5, 0.75], finite_only=False)
+    qrows = spark.createDataFrame(
+        [(f, *quartiles[f]) for f in DESCRIBED], "field string, q0 double, q1 double, q2 double"
+    ).select("field", F.array("q0", "q1", "q2").alias("_q"))
+    stats = stats.join(F.broadcast(qrows), "field", "left")
     return stats.select(
         "field",
         "count",

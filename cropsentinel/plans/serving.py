@@ -263,13 +263,15 @@ def predict_risk_grid(spark: SparkSession, data_dir: str, years: Sequence[int] =
 
 
 def scenario_defaults_row(history: DataFrame) -> DataFrame:
-    """Year bounds, the default year and the median of each of the 12 inputs."""
-    meds = [F.median(finite_or_null(c)).alias(c) for c in SCENARIO_INPUTS]
-    return history.agg(
+    """Year bounds, the default year and the exact median of each of the 12 inputs."""
+    meds = column_medians(history, SCENARIO_INPUTS)
+    years = history.agg(
         F.min("year").cast("int").alias("year_min"),
         F.max("year").cast("int").alias("year_max"),
         F.max("year").cast("int").alias("default_year"),
-        *meds,
+    )
+    return years.crossJoin(meds).select(
+        "year_min", "year_max", "default_year", *[F.col(f"_median_{c}").alias(c) for c in SCENARIO_INPUTS]
     )
 
 
