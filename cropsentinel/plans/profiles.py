@@ -233,3 +233,23 @@ def top_warning_series(spark: SparkSession, data_dir: str, year: int = 2022, k:
     w = Window.partitionBy("region").orderBy(F.col("early_warning_score").desc(), F.col("crop").asc())
     ranked = scores.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("position") <= k)
+
+
+def series_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares yield trend of each (region, crop) series of the current panel.
+
+    ``slope`` is the yearly change in yield (kg/ha per year), ``r2`` how well
+    a straight line fits; both come from regression aggregates with partial
+    aggregation, over rows with a yield.  A negative slope with a high r2
+    marks a series in long-run decline.
+    """
+    panel = current_panel(spark, data_dir).filter(F.col("yield_kg_ha").isNotNull())
+    y, x = F.col("yield_kg_ha"), F.col("year").cast("double")
+    return panel.groupBy("region", "crop").agg(
+        F.count(F.lit(1)).cast("bigint").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.regr_r2(y, x).alias("r2"),
+    )

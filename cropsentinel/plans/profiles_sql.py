@@ -159,3 +159,14 @@ SELECT region, crop, year, early_warning_score,
 FROM feat WHERE year = 2022
 QUALIFY position <= 5"""
 )
+
+SERIES_YIELD_TREND_SQL = (
+    "WITH "
+    + CURRENT_PANEL_CTE
+    + """
+SELECT region, crop, CAST(count(*) AS BIGINT) AS years, min(year) AS first_year, max(year) AS last_year,
+  regr_slope(yield_kg_ha, CAST(year AS DOUBLE)) AS slope,
+  regr_intercept(yield_kg_ha, CAST(year AS DOUBLE)) AS intercept,
+  regr_r2(yield_kg_ha, CAST(year AS DOUBLE)) AS r2
+FROM panel WHERE yield_kg_ha IS NOT NULL GROUP BY region, crop"""
+)
