@@ -170,10 +170,19 @@ ANSWER_COLUMNS = (
 
 
 def answer_requests(reqs: DataFrame, history: DataFrame, dictionary: DataFrame, models) -> tuple[DataFrame, DataFrame]:
-    """Answers for accepted requests (both models) and the rejected requests."""
-    filled, rejected = autofill(reqs, history, dictionary)
-    keep = ["request_id", "session_id", "requested_at", "region", "crop", "year", "match_tier"]
-    answers = _answer(filled, models, keep).select(*ANSWER_COLUMNS)
+    """Answers for accepted requests (both models) and the rejected requests.
+
+    A model input depends only on the request's (region, crop, year), so each
+    distinct key is scored once and the answers are joined back to the
+    requests; a key asked about many times costs one scoring.
+    """
+    classified = classify(reqs, dictionary)
+    accepted = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejected = classified.filter(F.col("reject_reason").isNotNull())
+    keys = accepted.select("region", "crop", "year", "region_code", "crop_code").distinct()
+    inputs = keys.join(donor_inputs(keys.select("region", "crop", "year"), history), ["region", "crop", "year"])
+    per_key = _answer(inputs, models, ["region", "crop", "year", "match_tier"])
+    answers = accepted.join(per_key, ["region", "crop", "year"]).select(*ANSWER_COLUMNS)
     return answers, rejected
 
 
