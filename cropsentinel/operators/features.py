@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsentinel.functions.labels import risk_label
-from cropsentinel.functions.numeric import clip, finite_or_null, safe_div
+from cropsentinel.functions.numeric import clip, safe_div
 from cropsentinel.operators.impute import (
     attach_one_row,
     column_medians,
@@ -298,26 +298,3 @@ def compact_finish(derived: DataFrame, dictionary: DataFrame) -> DataFrame:
     out = filled.join(codes_region, "region", "inner").join(codes_crop, "crop", "inner")
     out = out.withColumn("risk_label", risk_label("yield_anomaly"))
     return out.select(*COMPACT_FEATURES, "risk_label", "region", "crop")
-
-
-def finite_medians(df: DataFrame, cols) -> DataFrame:
-    """One row: exact medians over the finite non-NULL values of ``cols``."""
-    return column_medians(df, cols, finite_only=True)
-
-
-__all__ = [
-    "COMPACT_FEATURES",
-    "COMPACT_MEASURES",
-    "FULL_FEATURES",
-    "bounded_warning_score",
-    "compact_derive",
-    "compact_finish",
-    "compact_prepare",
-    "finite_medians",
-    "finite_or_null",
-    "full_baselines",
-    "full_clean",
-    "full_efficiency",
-    "full_features",
-    "full_windows",
-]
