@@ -10,6 +10,7 @@ lookup.  Rejected requests are quarantined with their reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,14 @@ def donor_inputs(keys: DataFrame, history: DataFrame) -> DataFrame:
         F.col("year").alias("donor_year"),
         *COMPACT_MEASURES,
     )
-    medians = column_medians(history, COMPACT_MEASURES)
-    joined = attach_one_row(donors.join(features, ["donor_region", "donor_crop", "donor_year"]), medians)
+    joined = donors.join(features, ["donor_region", "donor_crop", "donor_year"])
+    # Donor values come from history rows, so fill values are needed only if
+    # the history itself has a missing or non-finite feature.
+    missing = reduce(lambda a, b: a | b, [finite_or_null(c).isNull() for c in COMPACT_MEASURES])
+    gaps = history.agg(F.count_if(missing)).first()[0]
+    if not gaps:
+        return joined.select("region", "crop", "year", "match_tier", *COMPACT_MEASURES)
+    joined = attach_one_row(joined, column_medians(history, COMPACT_MEASURES))
     return joined.select(
         "region",
         "crop",
@@ -120,7 +127,8 @@ def autofill(reqs: DataFrame, history: DataFrame, dictionary: DataFrame) -> tupl
     classified = classify(reqs, dictionary)
     accepted = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = classified.filter(F.col("reject_reason").isNotNull())
-    inputs = donor_inputs(accepted.select("region", "crop", "year").distinct(), history)
+    keys = materialize(accepted.select("region", "crop", "year").distinct())
+    inputs = donor_inputs(keys, history)
     filled = accepted.join(inputs, ["region", "crop", "year"])
     return filled, rejected
 
@@ -179,7 +187,9 @@ def answer_requests(reqs: DataFrame, history: DataFrame, dictionary: DataFrame,
     classified = classify(reqs, dictionary)
     accepted = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = classified.filter(F.col("reject_reason").isNotNull())
-    keys = accepted.select("region", "crop", "year", "region_code", "crop_code").distinct()
+    # Distinct request keys are bounded by series x requested years; materialize
+    # them once so the request log is scanned and deduplicated only once here.
+    keys = materialize(accepted.select("region", "crop", "year", "region_code", "crop_code").distinct())
     inputs = keys.join(donor_inputs(keys.select("region", "crop", "year"), history), ["region", "crop", "year"])
     per_key = _answer(inputs, models, ["region", "crop", "year", "match_tier"])
     answers = accepted.join(per_key, ["region", "crop", "year"]).select(*ANSWER_COLUMNS)
