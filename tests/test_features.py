@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cropsentinel.operators import features as feat
 from cropsentinel.operators.impute import median_fill
 
+# A made-up six-row panel for the test.
 PANEL = [
     ("A", "X", 2001, 10.0, 1000.0, 100.0),
     ("A", "X", 2002, None, 6000.0, 200.0),

@@ -4,6 +4,7 @@ from cropsentinel.functions import clip, parse_number, risk_category, risk_label
 
 
 def test_parse_number_rules(spark):
+    # Made-up cell texts for the test, including deliberately malformed numbers.
     cells = [" 12 ", "1,200", "1d", "", "-", "n/a", "..", "1.222e+04", "INF", "-inf", "NaN", " 7.5\t", ".5", "1."]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r[0] for r in df.select(parse_number("c")).collect()]

@@ -1,5 +1,6 @@
 from cropsentinel.operators.lookup import fallback_donors, nearest_year
 
+# Made-up history keys for the test.
 HISTORY = [("A", "X", 2001), ("A", "X", 2002), ("A", "X", 2004), ("A", "X", 2005), ("A", "Y", 2002), ("B", "X", 2002)]
 
 

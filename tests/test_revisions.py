@@ -9,6 +9,7 @@ from cropsentinel.sources.store import VersionedTable
 
 
 def _rows():
+    # Made-up workbook releases for the test.
     t = dt.datetime
     return [
         ("A", "X", 2001, 10.0, 100.0, 10.0, None, None, "w1.xlsx", 2, t(2002, 1, 1), None),
