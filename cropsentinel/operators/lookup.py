@@ -97,6 +97,7 @@ def fallback_donors(keys: DataFrame, history: DataFrame) -> DataFrame:
 
     table_keys = rest.join(region_hist, ["region"], "left_anti")
     year_first = hist.groupBy("year").agg(F.min(F.struct("region", "crop")).alias("_first"))
+    # Distinct years only (bounded by the calendar), so one ordering suffices.
     near_table = nearest_year(
         table_keys.select("year").withColumn("_all", F.lit(0)),
         hist.select("year").withColumn("_all", F.lit(0)),
