@@ -66,7 +66,7 @@ def upsert_panel_revisions(
     a batch.  Returns the table after the merge.
     """
     path = table or f"{job_dir(spark, 'upsert_panel_revisions')}/panel"
-    store = VersionedTable(spark, path, PANEL_SCHEMA)
+    store = VersionedTable(spark, path, PANEL_SCHEMA, partition_col="year")
     batch = typed_rows(spark, data_dir, collapse_repeats=True)
     store.merge(batch, batch_id or f"crop_panel@{data_dir}", merge_latest)
     return store.read()

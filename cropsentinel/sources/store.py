@@ -21,16 +21,25 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class VersionedTable:
-    """A table stored as successive full versions under ``path``."""
+    """A table stored as successive versions under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    Without ``partition_col`` every merge writes a full new version.  With
+    it, a merge rewrites only the partitions (values of that column) its
+    batch touches; the commit record maps every partition to its current
+    files, so untouched partitions are shared between versions and a merge
+    costs the size of the touched partitions, not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_col = partition_col
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -79,12 +88,34 @@ class VersionedTable:
         head = self._latest_commit()
         return set() if head is None else set(head["batches"])
 
+    def _read_files(self, files: list[str]) -> DataFrame:
+        if not files:
+            return self.spark.createDataFrame([], self.schema)
+        # Files carry every column; partition folders are not interpreted.
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*files)
+
     def read(self) -> DataFrame:
         head = self._latest_commit()
         if head is None:
             return self.spark.createDataFrame([], self.schema)
+        if "parts" in head:
+            return self._read_files([f for files in head["parts"].values() for f in files])
         return self.spark.read.schema(self.schema).parquet(head["data"])
 
+    def _parquet_files(self, folder: str) -> dict[str, list[str]]:
+        """Parquet files under ``folder``, grouped by their ``_part=`` sub-folder."""
+        out: dict[str, list[str]] = {}
+        it = self._fs.listFiles(self._Path(folder), True)
+        while it.hasNext():
+            p = it.next().getPath()
+            name = p.getName()
+            if not name.endswith(".parquet"):
+                continue
+            part = p.getParent().getName()
+            key = part.split("=", 1)[1] if part.startswith("_part=") else ""
+            out.setdefault(key, []).append(p.toString())
+        return out
+
     # -- writing ----------------------------------------------------------
     def merge(
         self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -97,9 +128,21 @@ class VersionedTable:
                 return head["version"]
             version = 0 if head is None else head["version"] + 1
             data = f"{self.path}/data/{version:010d}-{uuid.uuid4().hex}"
-            merged = combine(self.read(), batch).select(*self.schema.fieldNames())
-            merged.write.mode("errorifexists").parquet(data)
-            record = {"version": version, "data": data, "batches": applied + [batch_id]}
+            if self.partition_col is None:
+                merged = combine(self.read(), batch).select(*self.schema.fieldNames())
+                merged.write.mode("errorifexists").parquet(data)
+                record = {"version": version, "data": data, "batches": applied + [batch_id]}
+            else:
+                parts = dict(head.get("parts", {})) if head else {}
+                key = F.col(self.partition_col).cast("string")
+                touched = [r[0] for r in batch.select(key.alias("_k")).distinct().collect()]
+                current = self._read_files([f for k in touched for f in parts.get(str(k), [])])
+                merged = combine(current, batch).select(*self.schema.fieldNames())
+                merged.withColumn("_part", key).write.mode("errorifexists").partitionBy("_part").parquet(data)
+                written = self._parquet_files(data)
+                for k in touched:
+                    parts[str(k)] = written.get(str(k), [])
+                record = {"version": version, "parts": parts, "batches": applied + [batch_id]}
             if self._try_commit(version, record):
                 return version
         raise RuntimeError(f"could not commit batch {batch_id} to {self.path}")

@@ -88,7 +88,7 @@ def stream_panel_upserts(
     """
     base = workdir or job_dir(spark, "stream_panel_upserts")
     checkpoint = f"{base}/checkpoint"
-    panel = VersionedTable(spark, f"{base}/panel", PANEL_SCHEMA)
+    panel = VersionedTable(spark, f"{base}/panel", PANEL_SCHEMA, partition_col="year")
     quarantine = EpochLog(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
     options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     source = stream_source(spark, data_dir, "crop_panel", RAW_PANEL_SCHEMA, **options)

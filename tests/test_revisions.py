@@ -48,3 +48,17 @@ def test_merge_is_order_and_replay_independent(spark, tmp_path):
     a, b = one.read(), two.read()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.filter(F.col("year") == 2001).first().source_file == "w2.xlsx"
+
+
+def test_partitioned_merge_rewrites_only_touched_years(spark, tmp_path):
+    rows = _rows()
+    table = VersionedTable(spark, str(tmp_path / "parts"), PANEL_SCHEMA, partition_col="year")
+    table.merge(spark.createDataFrame(rows[:1] + rows[3:], PANEL_SCHEMA), "first", merge_latest)
+    before = table._latest_commit()["parts"]
+    table.merge(spark.createDataFrame(rows[1:3], PANEL_SCHEMA), "second", merge_latest)
+    after = table._latest_commit()["parts"]
+    assert after["2002"] == before["2002"] and after["2001"] != before["2001"]
+    whole = VersionedTable(spark, str(tmp_path / "whole"), PANEL_SCHEMA)
+    whole.merge(spark.createDataFrame(rows, PANEL_SCHEMA), "all", merge_latest)
+    a, b = table.read(), whole.read()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
