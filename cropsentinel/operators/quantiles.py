@@ -41,101 +41,74 @@ def _values(df: DataFrame, cols: Sequence[str], finite_only: bool) -> DataFrame:
     return df.select(F.explode(F.array(*cells)).alias("_x")).select("_x.c", "_x.v").filter(F.col("v").isNotNull())
 
 
-def values_at_ranks(
-    df: DataFrame, cols: Sequence[str], ranks: dict[int, list[int]], counts: dict[int, int], finite_only: bool
+def _search(
+    vals: DataFrame, wanted: list[tuple[int, int]], brackets: dict[tuple[int, int], list]
 ) -> dict[tuple[int, int], float]:
-    """Exact order statistics: {(column index, 0-based rank): value}."""
-    vals = _values(df, cols, finite_only).persist()
-    try:
-        result: dict[tuple[int, int], float] = {}
-        # (column, rank) -> [lo, hi, count below lo]; the value lies in [lo, hi].
-        brackets: dict[tuple[int, int], list] = {}
-        wanted = [(c, r) for c, rs in ranks.items() for r in rs]
-        if not wanted:
-            return result
-        eps = 2.0 / 10000
-        probs = sorted({p for c, r in wanted for p in (
-            max(0.0, r / max(counts[c], 1) - eps), min(1.0, (r + 1) / max(counts[c], 1) + eps))})
-        sketch = vals.groupBy("c").agg(F.percentile_approx("v", probs, 10000).alias("q")).collect()
-        qs = {row.c: dict(zip(probs, row.q)) for row in sketch}
-        for c, r in wanted:
-            n = counts[c]
-            lo = qs[c][max(0.0, r / max(n, 1) - eps)]
-            hi = qs[c][min(1.0, (r + 1) / max(n, 1) + eps)]
-            brackets[(c, r)] = [lo, hi, None]
-        for _ in range(MAX_PASSES):
-            open_ = [k for k in brackets if k not in result]
-            if not open_:
-                break
+    """Narrow each (column, rank) bracket [lo, hi] until its value is known."""
+    result: dict[tuple[int, int], float] = {}
+    for _ in range(MAX_PASSES):
+        open_ = [k for k in wanted if k not in result]
+        if not open_:
+            break
+        exprs = []
+        for i, (c, r) in enumerate(open_):
+            lo, hi, _b = brackets[(c, r)]
+            exprs.append(F.count_if((F.col("c") == c) & (F.col("v") < F.lit(lo))).alias(f"b{i}"))
+            exprs.append(
+                F.count_if((F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).alias(f"i{i}")
+            )
+        tally = vals.agg(*exprs).first()
+        small, big = [], []
+        for i, key in enumerate(open_):
+            below, inside = tally[f"b{i}"], tally[f"i{i}"]
+            if not (below <= key[1] < below + inside):
+                brackets[key] = [-math.inf, math.inf, 0]  # the sketch missed: search the whole column
+                continue
+            brackets[key][2] = below
+            (small if inside <= COLLECT_LIMIT else big).append(key)
+        if small:
             cond = None
-            for c, r in open_:
-                lo, hi, _below = brackets[(c, r)]
+            for c, r in small:
+                lo, hi, _b = brackets[(c, r)]
                 part = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
                 cond = part if cond is None else cond | part
-            # Counts below every bracket (bounded: one number per open target).
-            below_exprs = [
-                F.count_if((F.col("c") == c) & (F.col("v") < F.lit(brackets[(c, r)][0]))).alias(f"b{i}")
-                for i, (c, r) in enumerate(open_)
-            ]
-            inside_exprs = [
-                F.count_if((F.col("c") == c) & (F.col("v") >= F.lit(brackets[(c, r)][0]))
-                           & (F.col("v") <= F.lit(brackets[(c, r)][1]))).alias(f"i{i}")
-                for i, (c, r) in enumerate(open_)
-            ]
-            tally = vals.agg(*below_exprs, *inside_exprs).first()
-            retry = []
-            for i, key in enumerate(open_):
-                below, inside = tally[f"b{i}"], tally[f"i{i}"]
-                brackets[key][2] = below
-                r = key[1]
-                if not (below <= r < below + inside):
-                    retry.append(key)
-            for key in retry:  # the sketch missed: widen to the whole column
-                c = key[0]
-                brackets[key] = [-math.inf, math.inf, 0]
-            small = [k for i, k in enumerate(open_) if k not in retry and tally[f"i{i}"] <= COLLECT_LIMIT]
-            if small:
-                cond_small = None
-                for c, r in small:
-                    lo, hi, _b = brackets[(c, r)]
-                    part = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                    cond_small = part if cond_small is None else cond_small | part
-                picked = vals.filter(cond_small).collect()
-                for c, r in small:
-                    lo, hi, below = brackets[(c, r)]
-                    inside = sorted(row.v for row in picked if row.c == c and lo <= row.v <= hi)
-                    result[(c, r)] = inside[r - below]
-            big = [k for k in open_ if k not in result and k not in retry]
-            if big:
-                hist_exprs = []
-                for i, (c, r) in enumerate(big):
-                    lo, hi, _b = brackets[(c, r)]
-                    width = (hi - lo) / BUCKETS if hi > lo else 1.0
-                    inside = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                    bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(BUCKETS - 1))
-                    hist_exprs.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.cast("int").alias("k"))))
-                tagged = vals.select(F.explode(F.array(*hist_exprs)).alias("_t"), "v").filter(F.col("_t").isNotNull())
-                hist = tagged.groupBy("_t.t", "_t.k").agg(
-                    F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")
-                ).collect()
-                for i, key in enumerate(big):
-                    rows = sorted((h for h in hist if h.t == i), key=lambda h: h.k)
-                    lo, hi, below = brackets[key]
-                    acc = below
-                    for h in rows:
-                        if acc + h.n > key[1]:
-                            if h.mn == h.mx:
-                                result[key] = h.mn
-                            else:
-                                brackets[key] = [h.mn, h.mx, acc]
-                            break
-                        acc += h.n
-        for key in brackets:
-            if key not in result:
-                raise RuntimeError(f"exact quantile search did not converge for {key}")
-        return result
-    finally:
-        vals.unpersist()
+            picked = vals.filter(cond).collect()
+            for c, r in small:
+                lo, hi, below = brackets[(c, r)]
+                inside = sorted(row.v for row in picked if row.c == c and lo <= row.v <= hi)
+                result[(c, r)] = inside[r - below]
+        if big:
+            hist_exprs = []
+            for i, (c, r) in enumerate(big):
+                lo, hi, _b = brackets[(c, r)]
+                width = (hi - lo) / BUCKETS if hi > lo else 1.0
+                inside = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
+                bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(BUCKETS - 1))
+                hist_exprs.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.cast("int").alias("k"))))
+            tagged = vals.select(F.explode(F.array(*hist_exprs)).alias("_t"), "v").filter(F.col("_t").isNotNull())
+            hist = tagged.groupBy("_t.t", "_t.k").agg(
+                F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")
+            ).collect()
+            for i, key in enumerate(big):
+                lo, hi, below = brackets[key]
+                acc = below
+                for h in sorted((h for h in hist if h.t == i), key=lambda h: h.k):
+                    if acc + h.n > key[1]:
+                        if h.mn == h.mx:
+                            result[key] = h.mn
+                        else:
+                            brackets[key] = [h.mn, h.mx, acc]
+                        break
+                    acc += h.n
+    missing = [k for k in wanted if k not in result]
+    if missing:
+        raise RuntimeError(f"exact quantile search did not converge for {missing}")
+    return result
+
+
+# Half-width of the sketch bracket around each target probability.
+_SKETCH_ACCURACY = 10000
+_HALF_WIDTH = 3.0 / _SKETCH_ACCURACY
 
 
 def exact_quantiles(
@@ -143,25 +116,41 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Exact quantiles (linear interpolation at p * (n - 1)) of each column."""
     cols = list(cols)
-    counts_row = df.agg(
-        *[F.count(finite_or_null(c) if finite_only else F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
-    ).first()
-    counts = {i: counts_row[f"n{i}"] for i in range(len(cols))}
-    ranks = {}
-    for i in range(len(cols)):
-        n = counts[i]
-        if n == 0:
-            continue
-        ranks[i] = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    found = values_at_ranks(df, cols, ranks, counts, finite_only)
+    vals = _values(df, cols, finite_only).persist()
+    try:
+        edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-_HALF_WIDTH, _HALF_WIDTH)})
+        sketch = {
+            row.c: (row.n, dict(zip(edges, row.q)))
+            for row in vals.groupBy("c").agg(
+                F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, _SKETCH_ACCURACY).alias("q")
+            ).collect()
+        }
+        wanted, brackets = [], {}
+        for i in range(len(cols)):
+            if i not in sketch:
+                continue
+            n, q = sketch[i]
+            for p in probs:
+                lo = q[min(1.0, max(0.0, p - _HALF_WIDTH))]
+                hi = q[min(1.0, max(0.0, p + _HALF_WIDTH))]
+                for r in {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}:
+                    if (i, r) not in brackets:
+                        wanted.append((i, r))
+                        brackets[(i, r)] = [lo, hi, None]
+                    else:
+                        b = brackets[(i, r)]
+                        b[0], b[1] = min(b[0], lo), max(b[1], hi)
+        found = _search(vals, wanted, brackets)
+    finally:
+        vals.unpersist()
     out: dict[str, list[float | None]] = {}
     for i, c in enumerate(cols):
-        n = counts[i]
         row = []
         for p in probs:
-            if n == 0:
+            if i not in sketch:
                 row.append(None)
                 continue
+            n = sketch[i][0]
             pos = p * (n - 1)
             lo, hi = found[(i, math.floor(pos))], found[(i, math.ceil(pos))]
             row.append(lo + (hi - lo) * (pos - math.floor(pos)))
