@@ -95,9 +95,10 @@ def efficiency_and_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_features_table(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Every full-profile feature of every cleaned row (before coding), materialized."""
-    return materialize(feat.full_features(cleaned(spark, data_dir)))
+    clean = cleaned(spark, data_dir) if clean is None else clean
+    return materialize(feat.full_features(clean))
 
 
 def full_warning_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def full_warning_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_labeled_table(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """The labeled 30-feature table: codes added, then only productive rows kept."""
-    features = full_features_table(spark, data_dir)
+    features = full_features_table(spark, data_dir, clean)
     dictionary = build_dictionary(features)
     coded = encode(features, dictionary, how="inner")
     kept = coded.filter(F.col("production_kg") > 0)
@@ -124,7 +125,7 @@ def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "build_full_feature_table")
     before = cleaned(spark, data_dir)
-    table = materialize(full_labeled_table(spark, data_dir))
+    table = materialize(full_labeled_table(spark, data_dir, before))
     write_headered_csv(table, f"{out}/labeled")
     report = missing_counts(before, "before").unionByName(missing_counts(table, "after"))
     report.write.parquet(f"{out}/report")
@@ -154,9 +155,13 @@ def build_compact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region and crop codes of the compact table (code-point order, 0-based)."""
-    table, _ = compact_table(spark, data_dir)
-    return build_dictionary(table)
+    """Region and crop codes of the compact table (code-point order, 0-based).
+
+    The compact build ranks the names of its kept rows, which are exactly the
+    table's names, so its dictionary is returned as is.
+    """
+    _, dictionary = compact_table(spark, data_dir)
+    return dictionary
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
