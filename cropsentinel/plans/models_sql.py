@@ -206,3 +206,14 @@ SELECT region, year, mean_risk,
   CAST(row_number() OVER (PARTITION BY year ORDER BY mean_risk DESC, region ASC) AS INT) AS rank
 FROM cells"""
 )
+
+HIGH_RISK_REGIONS_SQL = (
+    _W
+    + SCORED_CTE
+    + f""",
+summary AS (
+  SELECT region, avg(prediction) AS predicted_risk, {_CATEGORY.format(m='avg(prediction)')} AS risk_category
+  FROM scored WHERE model = 'boosted' GROUP BY region
+)
+SELECT * FROM summary WHERE risk_category = 'High Risk'"""
+)

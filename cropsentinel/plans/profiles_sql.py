@@ -170,3 +170,13 @@ SELECT region, crop, CAST(count(*) AS BIGINT) AS years, min(year) AS first_year,
   regr_r2(yield_kg_ha, CAST(year AS DOUBLE)) AS r2
 FROM panel WHERE yield_kg_ha IS NOT NULL GROUP BY region, crop"""
 )
+
+# The seeded sample: rows in order of md5(seed, region, crop, year), first 1000.
+SAMPLE_ROWS_FOR_EXPLANATION_SQL = (
+    "WITH "
+    + COMPACT_TABLE_CTE
+    + """
+SELECT * FROM ct
+ORDER BY md5(concat_ws(chr(1), '42', region, crop, CAST(year AS VARCHAR))), region, crop, year
+LIMIT 1000"""
+)
