@@ -138,7 +138,17 @@ class VersionedTable:
                 touched = [r[0] for r in batch.select(key.alias("_k")).distinct().collect()]
                 current = self._read_files([f for k in touched for f in parts.get(str(k), [])])
                 merged = combine(current, batch).select(*self.schema.fieldNames())
-                merged.withColumn("_part", key).write.mode("errorifexists").partitionBy("_part").parquet(data)
+                # Range-partition so each partition's rows sit in few files while
+                # a large partition still spreads over several tasks.
+                n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                order = [F.col("_part")] + [F.col(c) for c in self.schema.fieldNames() if c != self.partition_col][:2]
+                (
+                    merged.withColumn("_part", key)
+                    .repartitionByRange(n, *order)
+                    .write.mode("errorifexists")
+                    .partitionBy("_part")
+                    .parquet(data)
+                )
                 written = self._parquet_files(data)
                 for k in touched:
                     parts[str(k)] = written.get(str(k), [])
