@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for grid reports, boundaries and request demand."""
 
 from cropsentinel.plans.panel_sql import CURRENT_PANEL_CTE, _WS
-from cropsentinel.plans.serving_sql import REQUESTS_CTE, risk_grid_cte
+from cropsentinel.plans.serving_sql import risk_grid_cte
 
 _CATEGORY = "CASE WHEN {m} >= 1.5 THEN 'High Risk' WHEN {m} >= 0.5 THEN 'Medium Risk' ELSE 'Low Risk' END"
 
@@ -110,4 +110,3 @@ WHERE region IS NOT NULL AND received_at <= date_trunc('hour', requested_at) + I
 GROUP BY ALL"""
 )
 
-__all__ = ["REQUESTS_CTE"]
