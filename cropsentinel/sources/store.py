@@ -35,7 +35,8 @@ class VersionedTable:
     costs the size of the touched partitions, not of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col=None):
+        """``partition_col``: a column name or a Column expression over the schema's columns."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -134,14 +135,16 @@ class VersionedTable:
                 record = {"version": version, "data": data, "batches": applied + [batch_id]}
             else:
                 parts = dict(head.get("parts", {})) if head else {}
-                key = F.col(self.partition_col).cast("string")
+                pc = self.partition_col
+                key = (F.col(pc) if isinstance(pc, str) else pc).cast("string")
                 touched = [r[0] for r in batch.select(key.alias("_k")).distinct().collect()]
                 current = self._read_files([f for k in touched for f in parts.get(str(k), [])])
                 merged = combine(current, batch).select(*self.schema.fieldNames())
                 # Range-partition so each partition's rows sit in few files while
                 # a large partition still spreads over several tasks.
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                order = [F.col("_part")] + [F.col(c) for c in self.schema.fieldNames() if c != self.partition_col][:2]
+                skip = pc if isinstance(pc, str) else None
+                order = [F.col("_part")] + [F.col(c) for c in self.schema.fieldNames() if c != skip][:2]
                 (
                     merged.withColumn("_part", key)
                     .repartitionByRange(n, *order)

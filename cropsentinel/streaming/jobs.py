@@ -170,7 +170,9 @@ def stream_request_counts_hourly(
     """
     base = workdir or job_dir(spark, "stream_request_counts_hourly")
     checkpoint = f"{base}/checkpoint"
-    counts = VersionedTable(spark, f"{base}/counts", HOURLY_SCHEMA)
+    counts = VersionedTable(
+        spark, f"{base}/counts", HOURLY_SCHEMA, partition_col=F.date_format("window_start", "yyyy-MM")
+    )
     source = (
         stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA)
         .withColumn("region", strip_ws("region"))
