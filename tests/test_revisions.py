@@ -62,3 +62,19 @@ def test_partitioned_merge_rewrites_only_touched_years(spark, tmp_path):
     whole.merge(spark.createDataFrame(rows, PANEL_SCHEMA), "all", merge_latest)
     a, b = table.read(), whole.read()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_upsert_law_on_real_rows(spark, sf_dir, tmp_path):
+    from cropsentinel.plans.panel import typed_rows
+
+    rows = typed_rows(spark, sf_dir, collapse_repeats=True)
+    one = VersionedTable(spark, str(tmp_path / "single"), PANEL_SCHEMA, partition_col="year")
+    one.merge(rows, "all", merge_latest)
+    split = VersionedTable(spark, str(tmp_path / "split"), PANEL_SCHEMA, partition_col="year")
+    late, early = rows.filter(F.col("reported_at") >= "2010-01-01"), rows.filter(F.col("reported_at") < "2010-01-01")
+    split.merge(late, "late", merge_latest)  # newer releases first
+    split.merge(early, "early", merge_latest)
+    split.merge(late, "late", merge_latest)  # a replayed batch is skipped
+    a, b = one.read(), split.read()
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
