@@ -42,3 +42,24 @@ def test_approximate_sessions_within_bounds(spark, sf_dir):
         r = got[row.region]
         assert r.requests == row.n
         assert abs(r.sessions - row.s) <= (2 if row.s < 40 else 0.05 * row.s)
+
+
+def test_approximate_median_fill_is_a_near_middle_value(spark, sf_dir):
+    from cropsentinel.plans import features
+
+    current = panel.current_panel(spark, sf_dir)
+    filled = features.approx_median_impute(spark, sf_dir)
+    key = ["region", "crop", "year"]
+    joined = current.select(*key, *[F.col(c).alias(f"raw_{c}") for c in ("area_ha", "production_kg", "yield_kg_ha")]).join(filled, key)
+    for c in ("area_ha", "production_kg", "yield_kg_ha"):
+        kept = joined.filter(F.col(f"raw_{c}").isNotNull())
+        assert kept.filter(F.col(c) != F.col(f"raw_{c}")).count() == 0
+        fills = joined.filter(F.col(f"raw_{c}").isNull()).select(c).distinct().collect()
+        if not fills:
+            continue
+        assert len(fills) == 1
+        value = fills[0][0]
+        v = np.sort(np.array([r[0] for r in current.select(c).dropna().collect()]))
+        n = len(v)
+        assert value in v
+        assert np.sum(v < value) <= 0.51 * n and np.sum(v > value) <= 0.51 * n
