@@ -4,7 +4,7 @@ Jobs that write tables (typed panels, quarantines, answers, models) or cut
 lineage with ``DataFrame.checkpoint`` use the shared folder named by the
 session setting ``spark.checkpoint.dir``.  On a cluster that folder must be
 set to shared storage; only a local-mode session without the setting gets a
-fresh private folder, so tests and laptops work out of the box.
+fresh private folder, where driver and tasks share one machine anyway.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a folder on shared storage before running jobs"
             )
-        base = tempfile.mkdtemp(prefix="cropsentinel-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cropsentinel-"))
+        base = sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
