@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cropsentinel.llm.batches import map_columns
 from cropsentinel.llm.boosting import BoostedTrees, fit_boosted_trees
+from cropsentinel.llm.samples import bounded_sample
 from cropsentinel.session import materialize, table_path
 
 #: Labelled documents that the trees are fitted to, at most.
@@ -99,7 +100,7 @@ def fit_quality_trees(counts: DataFrame, labels: DataFrame, train_rows: int = TR
     ``labels`` has doc_id and quality (1 good, 0 bad, null not judged).
     """
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = counts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
+    sample = bounded_sample(counts.join(known, "doc_id"), train_rows)
     rows = np.array(sample.select("quality", *COUNTS).toPandas(), np.float64).reshape(-1, 1 + len(COUNTS))
     return fit_boosted_trees(features(rows[:, 1:]), rows[:, 0], monotonic=MONOTONIC)
 
