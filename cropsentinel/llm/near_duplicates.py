@@ -219,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = materialize(sketch_documents(texts))
     forms = sketches.filter("form is not null").groupBy(F.col("form").alias("own")).agg(F.min("doc_id").alias("doc"))
-    first = sketches.join(forms, F.col("form") == F.col("own")).filter("doc_id = doc")
-    keyed = first.select("doc", F.explode("keys").alias("key")).distinct()
+    first = sketches.join(forms, F.col("doc_id") == F.col("doc"), "left_semi")
+    keyed = first.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
 
     # Keys that several sets share, and how many each set shares them with.
     sizes = keyed.groupBy(F.col("key").alias("own")).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
