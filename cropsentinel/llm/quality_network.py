@@ -102,18 +102,29 @@ class QualityNetwork:
         return _sigmoid(_forward((pools - self.middle) / self.spread, self.layers)[1] / self.temperature)
 
 
+class VectorRows(dict):
+    """From words to rows of the vectors, filled on demand."""
+
+    def __init__(self, known: dict[str, int]) -> None:
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> int:
+        row = self.known.get(word)
+        found = self[word] = len(self.known) + index_of(word) if row is None else row
+        return found
+
+
 def pool_texts(texts: list[str | None], known: dict[str, int], vectors: np.ndarray) -> np.ndarray:
     """One row per text: the mean vector of its words, the mean's length and the log of the number of words.
 
     ``vectors`` has the known words' rows first and the index vectors after them.
     """
     pools = np.zeros((len(texts), WIDTH + 2))
-    rows: dict[str, int] = {}
+    rows = VectorRows(known)
     for i, text in enumerate(texts):
         times = word_times(text)
         if times:
-            for word in times.keys() - rows.keys():
-                rows[word] = known[word] if word in known else len(known) + index_of(word)
             weights = np.fromiter(times.values(), np.float32, len(times))
             mean = weights @ vectors[np.fromiter(map(rows.__getitem__, times), np.int64, len(times))] / weights.sum()
             pools[i] = [*mean, np.sqrt(mean @ mean), np.log1p(weights.sum())]
