@@ -6,6 +6,8 @@ release of every (region, crop, year) and is the input of most other jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +65,13 @@ def upsert_panel_revisions(
     The table keeps one row per (region, crop, year); a merge never lets an
     older release replace a newer one, and a batch id already applied is
     skipped, so a job restarted after a stop neither loses nor double-applies
-    a batch.  Returns the table after the merge.
+    a batch.  Without a batch id every run merges what it finds, which repeats
+    nothing either.  Returns the table after the merge.
     """
     path = table or f"{job_dir(spark, 'upsert_panel_revisions')}/panel"
     store = VersionedTable(spark, path, PANEL_SCHEMA, partition_col="year")
     batch = typed_rows(spark, data_dir, collapse_repeats=True)
-    store.merge(batch, batch_id or f"crop_panel@{data_dir}", merge_latest)
+    store.merge(batch, batch_id or uuid.uuid4().hex, merge_latest)
     return store.read()
 
 

@@ -25,6 +25,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with its full content at once; False if it exists.
+
+    The text goes to a pending file first and is then renamed, so a stop in
+    between leaves no empty or partial file under the final name.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    files = target.getFileSystem(conf)
+    pending = hadoop.Path(target.getParent().getParent(), f"_pending/{uuid.uuid4().hex}")
+    out = files.create(pending, False)
+    try:
+        out.write(text.encode("utf-8"))
+    finally:
+        out.close()
+    files.mkdirs(target.getParent())
+    kind = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.NONE
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(
+            files.makeQualified(pending), files.makeQualified(target), options
+        )
+    except Exception:
+        if files.exists(target):
+            return False
+        raise
+    return True
+
+
 class VersionedTable:
     """A table stored as successive versions under ``path``.
 
@@ -69,16 +99,7 @@ class VersionedTable:
         return json.loads(text)
 
     def _try_commit(self, version: int, record: dict) -> bool:
-        target = self._Path(f"{self.path}/_commits/{version:010d}.json")
-        try:
-            out = self._fs.create(target, False)
-        except Exception:  # the version was committed by another writer
-            return False
-        try:
-            out.write(json.dumps(record).encode("utf-8"))
-        finally:
-            out.close()
-        return True
+        return publish(self.spark, f"{self.path}/_commits/{version:010d}.json", json.dumps(record))
 
     # -- reading ----------------------------------------------------------
     def version(self) -> int:
@@ -189,14 +210,8 @@ class EpochLog:
             return
         data = f"{self.path}/data/{epoch:012d}-{uuid.uuid4().hex}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(data)
-        try:
-            out = self._fs.create(self._marker(epoch), False)
-        except Exception:  # published meanwhile by another attempt
-            return
-        try:
-            out.write(data.encode("utf-8"))
-        finally:
-            out.close()
+        # False if another attempt has published the epoch meanwhile.
+        publish(self.spark, self._marker(epoch).toString(), data)
 
     def _paths(self) -> list[str]:
         d = self._Path(f"{self.path}/_epochs")

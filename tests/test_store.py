@@ -1,0 +1,31 @@
+import os
+
+from cropsentinel.plans.panel import upsert_panel_revisions
+from cropsentinel.sources.store import EpochLog, publish
+
+
+def test_rows_that_arrive_between_runs_are_merged(spark, sf_dir, tmp_path):
+    raw = spark.read.parquet(f"{sf_dir}/crop_panel.parquet")
+    folder, table = f"{tmp_path}/data", f"{tmp_path}/panel"
+    raw.filter("sheet_row % 3 = 0").write.parquet(f"{folder}/crop_panel.parquet")
+    before = upsert_panel_revisions(spark, folder, table).count()
+    raw.filter("sheet_row % 3 != 0").write.mode("append").parquet(f"{folder}/crop_panel.parquet")
+    after = upsert_panel_revisions(spark, folder, table).count()
+    assert before < after == upsert_panel_revisions(spark, sf_dir, f"{tmp_path}/whole").count()
+
+
+def test_a_published_file_is_whole_and_never_replaced(spark, tmp_path):
+    path = f"{tmp_path}/log/_commits/1.json"
+    assert publish(spark, path, "first") and not publish(spark, path, "second")
+    assert open(path).read() == "first"
+
+
+def test_a_stop_while_an_epoch_is_published_leaves_it_open(spark, tmp_path):
+    log = EpochLog(spark, f"{tmp_path}/log", spark.range(1).schema)
+    log.commit(0, spark.range(3))
+    os.makedirs(f"{tmp_path}/log/_pending", exist_ok=True)
+    open(f"{tmp_path}/log/_pending/stopped", "w").close()
+    assert not log.committed(1) and log.read().count() == 3
+    log.commit(1, spark.range(2))
+    log.commit(1, spark.range(2))
+    assert log.read().count() == 5
