@@ -77,26 +77,36 @@ class WordScores(dict):
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
+        self.fresh: list[str] = []
         self.model, self.table = model, np.zeros((1024, len(model.languages) + 1), np.float32)
 
     def __missing__(self, word: str) -> int:
-        if len(self) == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        place, model = len(self), self.model
-        row = self.table[place]
-        row[:] = 0
-        script = script_of(word)
-        if script:
-            row[-1] = len(word) if word.isalpha() else sum(map(str.isalpha, word))
-            fits = model.scripts.get(script)
-            if fits is not None:
-                known = [model.rows[s] for s in sequences(word) if s in model.rows]
-                total = model.logs[known].sum(0)
-                best = total[fits].max()
-                row[:-1] = np.where(fits, np.maximum(total - best, -WORD_LIMIT), -2 * WORD_LIMIT)
-        self[word] = place
+        self.fresh.append(word)
+        place = self[word] = len(self)
         return place
 
+    def score_fresh(self) -> None:
+        """Fill the rows of the words met since the last call, all at once."""
+        model, first = self.model, len(self) - len(self.fresh)
+        while len(self) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        rows, scripts, known, ends = model.rows, [script_of(w) for w in self.fresh], [], []
+        for word, script in zip(self.fresh, scripts):
+            if script in model.scripts:
+                known += [rows[s] for s in sequences(word) if s in rows]
+            ends.append(len(known))
+        sums = np.concatenate([np.zeros((1, model.logs.shape[1])), model.logs[np.array(known, np.int64)].cumsum(0)])
+        total = np.diff(sums[ends], axis=0, prepend=0)
+        none = np.zeros(total.shape[1], bool)
+        fits = np.array([model.scripts.get(s, none) for s in scripts]).reshape(total.shape)
+        best = np.where(fits, total, -np.inf).max(1, initial=-np.inf, keepdims=True)
+        judged = np.where(fits, np.maximum(total - best, -WORD_LIMIT), -2 * WORD_LIMIT)
+        self.table[first:len(self), :-1] = np.where(fits.any(1, keepdims=True), judged, 0)
+        self.table[first:len(self), -1] = [
+            len(w) if w.isalpha() else sum(map(str.isalpha, w)) if s else 0 for w, s in zip(self.fresh, scripts)
+        ]
+        self.fresh.clear()
+
 
 def best_sequences(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The best label for every row of ``scores``, which holds texts of these ``lengths`` end to end.
@@ -136,6 +146,8 @@ def label_texts(texts: list[str | None], words: WordScores) -> tuple[list, list,
     split = [(t or "").split() for t in texts]
     lengths = np.array([len(x) for x in split], np.int64)
     places = np.array([words[w] for x in split for w in x], np.int64)
+    if words.fresh:
+        words.score_fresh()
     found = words.table[places]
     scores, letters = found[:, :-1], found[:, -1].astype(np.float64)
     if not names:
