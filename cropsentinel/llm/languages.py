@@ -175,7 +175,8 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     known = known.filter("lang is not null and text is not null")
     share = known.groupBy("lang").agg((F.lit(1e6 * train_rows) / F.count(F.lit(1))).alias("share"))
     turn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000))
-    sample = known.join(share, "lang").filter(turn < F.col("share"))
+    # One row per language, as the model has; the texts stay where they are.
+    sample = known.join(F.broadcast(share), "lang").filter(turn < F.col("share"))
 
     def count(texts, langs):
         times: dict[str, Counter] = {}
