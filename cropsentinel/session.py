@@ -95,13 +95,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread(df):
-    """Give CPU-heavy per-row Python work at least one partition per core.
+    """Deal rows evenly over the cores, for CPU-heavy per-row Python work.
 
-    Large inputs already have many partitions and pass through unchanged; a
-    small input (for example a compacted aggregate) is spread round-robin so
-    that the Python work is not confined to one task.
+    The number of partitions follows the settings and not the plan: asking an
+    adaptive plan for its partitions would run all its earlier stages once more.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    spark = df.sparkSession
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(wanted, spark.sparkContext.defaultParallelism))
