@@ -23,11 +23,13 @@ def rank_within(
     partition_cols: Sequence[str],
     order_cols: Sequence,
     name: str = "position",
+    kind: str = "bigint",
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within ``partition_cols`` by ``order_cols``.
 
     ``order_cols`` must make the order total (include a unique tie-breaker),
-    so that positions are unique and deterministic.
+    so that positions are unique and deterministic.  ``kind`` is the type of
+    the position; ``int`` suits only reports that are short by nature.
     """
     parts = list(partition_cols)
     orders = [_col(c) for c in order_cols]
@@ -51,7 +53,7 @@ def rank_within(
         numbered[c].eqNullSafe(offsets[c]) for c in parts
     ]
     out = numbered.join(offsets, cond, "inner").select(
-        numbered["*"], (offsets["_offset"] + numbered["_local"]).cast("int").alias(name)
+        numbered["*"], (offsets["_offset"] + numbered["_local"]).cast(kind).alias(name)
     )
     return out.drop("_part", "_local")
 

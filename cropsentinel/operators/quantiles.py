@@ -5,17 +5,16 @@ column in a single task.  Here the values at given ranks are found by
 narrowing instead:
 
 1. an approximate-quantile sketch (bounded per task) brackets each target
-   rank between two values;
-2. one aggregation counts the values below the bracket and histograms the
-   values inside it into equal-width buckets (with each bucket's min and
-   max); the bucket holding the target rank becomes the new bracket;
-3. once a bracket holds few values (or a single distinct value) those
-   values are collected and the rank is read off exactly.
-
-Each pass is one distributed aggregation whose result is bounded by the
-bucket count, and a pass shrinks the bracket by about that factor, so a few
-passes suffice at any scale.  The result equals the exact quantile
-(linear interpolation between the two nearest order statistics).
+   rank between two values, and one pass counts the values below the bracket;
+2. the values inside a bracket are counted in buckets of equal width, each
+   with its least and greatest value; the bucket holding the target rank
+   becomes the new bracket;
+3. this goes on until a bracket holds a single distinct value.
+
+The two ends of a bracket never share a bucket, so every pass shrinks it.  Only
+counts reach the driver, as many as there are buckets, whatever the input.  The
+result equals the exact quantile (linear interpolation between the two nearest
+order statistics).
 """
 
 from __future__ import annotations
@@ -23,124 +22,96 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsentinel.functions.numeric import finite_or_null
 
 BUCKETS = 4096
-COLLECT_LIMIT = 100_000
-MAX_PASSES = 12
 
-
-def _values(df: DataFrame, cols: Sequence[str], finite_only: bool) -> DataFrame:
-    cells = [
-        F.struct(F.lit(i).alias("c"), (finite_or_null(c) if finite_only else F.col(c).cast("double")).alias("v"))
-        for i, c in enumerate(cols)
-    ]
-    return df.select(F.explode(F.array(*cells)).alias("_x")).select("_x.c", "_x.v").filter(F.col("v").isNotNull())
+# Half-width of the sketch bracket around each target probability.
+_SKETCH_ACCURACY = 10000
+_HALF_WIDTH = 3.0 / _SKETCH_ACCURACY
 
 
-def _search(
-    vals: DataFrame, wanted: list[tuple[int, int]], brackets: dict[tuple[int, int], list]
-) -> dict[tuple[int, int], float]:
-    """Narrow each (column, rank) bracket [lo, hi] until its value is known."""
+def _bucket(v: Column, lo: float, hi: float) -> Column:
+    """The bucket of a value between ``lo`` and ``hi``."""
+    if math.isfinite(hi - lo):
+        return F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
+    # Too wide to divide: split by sign, with infinities and NaN apart.
+    top = F.lit(math.inf)
+    return F.when(v == F.lit(-math.inf), 0).when(v < 0, 1).when(v < top, 2).when(v == top, 3).otherwise(4)
+
+
+def _search(vals: DataFrame, brackets: dict[tuple[int, int], tuple[float, float]]) -> dict[tuple[int, int], float]:
+    """The value at each (column, rank), given a likely bracket for each."""
+    if not brackets:
+        return {}
+    tallies = []
+    for i, ((c, _), (lo, hi)) in enumerate(brackets.items()):
+        tallies += [F.count_if(F.col(f"x{c}") < F.lit(lo)).alias(f"b{i}"),
+                    F.count_if(F.col(f"x{c}") <= F.lit(hi)).alias(f"u{i}")]
+    tally = vals.agg(*tallies).first()
+    left: dict[tuple[int, int], tuple[float, float, int]] = {}
     result: dict[tuple[int, int], float] = {}
-    for _ in range(MAX_PASSES):
-        open_ = [k for k in wanted if k not in result]
-        if not open_:
-            break
-        exprs = []
-        for i, (c, r) in enumerate(open_):
-            lo, hi, _b = brackets[(c, r)]
-            exprs.append(F.count_if((F.col("c") == c) & (F.col("v") < F.lit(lo))).alias(f"b{i}"))
-            exprs.append(
-                F.count_if((F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).alias(f"i{i}")
-            )
-        tally = vals.agg(*exprs).first()
-        small, big = [], []
-        for i, key in enumerate(open_):
-            below, inside = tally[f"b{i}"], tally[f"i{i}"]
-            if not (below <= key[1] < below + inside):
-                brackets[key] = [-math.inf, math.inf, 0]  # the sketch missed: search the whole column
-                continue
-            brackets[key][2] = below
-            (small if inside <= COLLECT_LIMIT else big).append(key)
-        if small:
-            cond = None
-            for c, r in small:
-                lo, hi, _b = brackets[(c, r)]
-                part = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                cond = part if cond is None else cond | part
-            picked = vals.filter(cond).collect()
-            for c, r in small:
-                lo, hi, below = brackets[(c, r)]
-                inside = sorted(row.v for row in picked if row.c == c and lo <= row.v <= hi)
-                result[(c, r)] = inside[r - below]
-        if big:
-            hist_exprs = []
-            for i, (c, r) in enumerate(big):
-                lo, hi, _b = brackets[(c, r)]
-                width = (hi - lo) / BUCKETS if hi > lo else 1.0
-                inside = (F.col("c") == c) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(BUCKETS - 1))
-                hist_exprs.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.cast("int").alias("k"))))
-            tagged = vals.select(F.explode(F.array(*hist_exprs)).alias("_t"), "v").filter(F.col("_t").isNotNull())
-            hist = tagged.groupBy("_t.t", "_t.k").agg(
-                F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")
-            ).collect()
-            for i, key in enumerate(big):
-                lo, hi, below = brackets[key]
-                acc = below
-                for h in sorted((h for h in hist if h.t == i), key=lambda h: h.k):
-                    if acc + h.n > key[1]:
-                        if h.mn == h.mx:
-                            result[key] = h.mn
-                        else:
-                            brackets[key] = [h.mn, h.mx, acc]
-                        break
-                    acc += h.n
-    missing = [k for k in wanted if k not in result]
-    if missing:
-        raise RuntimeError(f"exact quantile search did not converge for {missing}")
+    for i, (key, (lo, hi)) in enumerate(brackets.items()):
+        if not tally[f"b{i}"] <= key[1] < tally[f"u{i}"]:
+            # The sketch missed: search the whole column; NaN is the greatest value.
+            left[key] = -math.inf, math.nan, 0
+        elif lo == hi:
+            result[key] = lo
+        else:
+            left[key] = lo, hi, tally[f"b{i}"]
+    while left:
+        cells = []
+        for i, ((c, _), (lo, hi, _)) in enumerate(left.items()):
+            v = F.col(f"x{c}")
+            cell = F.struct(F.lit(i).alias("t"), _bucket(v, lo, hi).alias("k"), v.alias("v"))
+            cells.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), cell))
+        inside = vals.select(F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("x"))
+        counts = inside.groupBy("x.t", "x.k").agg(
+            F.count(F.lit(1)).alias("n"), F.min("x.v").alias("least"), F.max("x.v").alias("most")
+        )
+        by_target: dict[int, list] = {}
+        for row in sorted(counts.collect(), key=lambda row: (row.t, row.k)):
+            by_target.setdefault(row.t, []).append(row)
+        narrower = {}
+        for i, (key, (_, _, below)) in enumerate(left.items()):
+            for row in by_target[i]:
+                if below + row.n > key[1]:
+                    break
+                below += row.n
+            if row.least < row.most or (math.isnan(row.most) and not math.isnan(row.least)):
+                narrower[key] = row.least, row.most, below
+            else:
+                result[key] = row.least
+        left = narrower
     return result
 
 
-# Half-width of the sketch bracket around each target probability.
-_SKETCH_ACCURACY = 10000
-_HALF_WIDTH = 3.0 / _SKETCH_ACCURACY
-
-
 def exact_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], finite_only: bool = True
 ) -> dict[str, list[float | None]]:
-    """Exact quantiles (linear interpolation at p * (n - 1)) of each column."""
+    """Exact quantiles (linear interpolation at p * (n - 1)) of each column; None for a column without values."""
     cols = list(cols)
-    vals = _values(df, cols, finite_only).persist()
+    vals = df.select(
+        *[(finite_or_null(c) if finite_only else F.col(c)).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
+    ).persist()
     try:
         edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-_HALF_WIDTH, _HALF_WIDTH)})
-        sketch = {
-            row.c: (row.n, dict(zip(edges, row.q)))
-            for row in vals.groupBy("c").agg(
-                F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, _SKETCH_ACCURACY).alias("q")
-            ).collect()
-        }
-        wanted, brackets = [], {}
-        for i in range(len(cols)):
-            if i not in sketch:
-                continue
-            n, q = sketch[i]
+        row = vals.agg(
+            *[F.count(f"x{i}").alias(f"n{i}") for i in range(len(cols))],
+            *[F.percentile_approx(f"x{i}", edges, _SKETCH_ACCURACY).alias(f"q{i}") for i in range(len(cols))],
+        ).first()
+        sketch = {i: (row[f"n{i}"], dict(zip(edges, row[f"q{i}"]))) for i in range(len(cols)) if row[f"n{i}"]}
+        brackets: dict[tuple[int, int], tuple[float, float]] = {}
+        for i, (n, q) in sketch.items():
             for p in probs:
-                lo = q[min(1.0, max(0.0, p - _HALF_WIDTH))]
-                hi = q[min(1.0, max(0.0, p + _HALF_WIDTH))]
+                lo, hi = q[min(1.0, max(0.0, p - _HALF_WIDTH))], q[min(1.0, max(0.0, p + _HALF_WIDTH))]
                 for r in {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}:
-                    if (i, r) not in brackets:
-                        wanted.append((i, r))
-                        brackets[(i, r)] = [lo, hi, None]
-                    else:
-                        b = brackets[(i, r)]
-                        b[0], b[1] = min(b[0], lo), max(b[1], hi)
-        found = _search(vals, wanted, brackets)
+                    known = brackets.get((i, r), (lo, hi))
+                    brackets[i, r] = min(known[0], lo), max(known[1], hi)
+        found = _search(vals, brackets)
     finally:
         vals.unpersist()
     out: dict[str, list[float | None]] = {}

@@ -121,11 +121,11 @@ def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the full labeled table as headered CSV, with a missing-value report.
 
     The report (``report``) holds rows and missing values per column before
-    (the cleaned panel) and after (the labeled table).
+    (the current panel, its gaps not yet filled) and after (the labeled table).
     """
     out = job_dir(spark, "build_full_feature_table")
-    before = cleaned(spark, data_dir)
-    table = materialize(full_labeled_table(spark, data_dir, before))
+    before = materialize(current_panel(spark, data_dir))
+    table = materialize(full_labeled_table(spark, data_dir, materialize(feat.full_clean(before))))
     write_headered_csv(table, f"{out}/labeled")
     report = missing_counts(before, "before").unionByName(missing_counts(table, "after"))
     report.write.parquet(f"{out}/report")

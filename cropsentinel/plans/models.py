@@ -112,4 +112,4 @@ def risk_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked within each year by mean predicted risk (ties by name)."""
     cells = risk_by_region_year(spark, data_dir).select("region", "year", "mean_risk")
-    return rank_within(cells, ["year"], [F.col("mean_risk").desc(), F.col("region").asc()], "rank")
+    return rank_within(cells, ["year"], [F.col("mean_risk").desc(), F.col("region").asc()], "rank", "int")

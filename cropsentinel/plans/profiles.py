@@ -105,7 +105,7 @@ def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in ("region", "crop")
     ]
     values = years.unionByName(names[0]).unionByName(names[1]).filter(F.col("value").isNotNull()).distinct()
-    ranked = rank_within(values, ["field"], [F.col("_num"), F.col("value")], "position")
+    ranked = rank_within(values, ["field"], [F.col("_num"), F.col("value")], "position", "int")
     return ranked.select("field", "value", "position")
 
 
@@ -210,7 +210,7 @@ def minimal_regional_risk(spark: SparkSession, data_dir: str, cuts=CATEGORY_CUTS
     per = labeled.groupBy("region").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("label").alias("mean_label")
     ).withColumn("risk_category", risk_category("mean_label", cuts))
-    return rank_within(per, [], [F.col("mean_label").desc(), F.col("region").asc()], "position")
+    return rank_within(per, [], [F.col("mean_label").desc(), F.col("region").asc()], "position", "int")
 
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,6 @@ from cropsentinel.sources.requests import (
     trim_names,
 )
 
-# Largest number of distinct crops broadcast when building a grid.
-MAX_BROADCAST_CROPS = 100_000
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +236,7 @@ def grid_cells(spark: SparkSession, history: DataFrame, years: Sequence[int]) ->
     year_df = spark.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
     regions = history.select("region").distinct()
     crops = history.select("crop").distinct()
-    n_crops = crops.count()
-    if n_crops <= MAX_BROADCAST_CROPS:
-        crops = F.broadcast(crops)
-    # The output is by definition every region-crop pair; the year list and
-    # the crop domain are the small sides.
+    # The output is by definition every region-crop pair; the year list is an argument.
     return regions.crossJoin(F.broadcast(year_df)).crossJoin(crops).select("region", "crop", "year")
 
 

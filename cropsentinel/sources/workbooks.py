@@ -40,6 +40,7 @@ HEADER_NAMES = {
 
 SHEET_ROW_SCHEMA = T.StructType(
     [
+        T.StructField("path", T.StringType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("sheet_row", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
@@ -113,8 +114,8 @@ def read_workbook_rows(spark: SparkSession, path: str) -> DataFrame:
             for p, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
                 name = p.rsplit("/", 1)[-1]
                 for number, cells in sheet_rows(bytes(content)):
-                    out.append((name, number, cells, pd.Timestamp(modified).tz_localize(None)))
-            yield pd.DataFrame(out, columns=["source_file", "sheet_row", "cells", "reported_at"])
+                    out.append((p, name, number, cells, pd.Timestamp(modified).tz_localize(None)))
+            yield pd.DataFrame(out, columns=["path", "source_file", "sheet_row", "cells", "reported_at"])
 
     return files.mapInPandas(decode, SHEET_ROW_SCHEMA)
 
@@ -124,14 +125,14 @@ def normalize_headers(rows: DataFrame, names: dict[str, str] = HEADER_NAMES) ->
 
     Header cells are trimmed and mapped through ``names``; missing columns
     are NULL.  Every file keeps its own header, so files may order their
-    columns differently.
+    columns differently; files of one name in two folders stay apart.
     """
     from cropsentinel.sources.panel import RAW_PANEL_SCHEMA
 
     header = rows.filter(F.col("sheet_row") == 1).select(
-        "source_file", F.transform("cells", lambda c: F.trim(c)).alias("_header")
+        "path", F.transform("cells", lambda c: F.trim(c)).alias("_header")
     )
-    body = rows.filter(F.col("sheet_row") > 1).join(F.broadcast(header), "source_file")
+    body = rows.filter(F.col("sheet_row") > 1).join(header, "path")
     out = []
     for field in RAW_PANEL_SCHEMA.fields:
         if field.name in ("source_file", "sheet_row", "reported_at"):

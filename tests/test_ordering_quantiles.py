@@ -24,6 +24,17 @@ def test_exact_quantiles_match_numpy_with_ties(spark, monkeypatch):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
     expected = np.percentile(values, [p * 100 for p in probs])
     assert quantiles.exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(list(expected), abs=0)
-    # Force the bucket-narrowing passes as well.
-    monkeypatch.setattr(quantiles, "COLLECT_LIMIT", 10)
+    # Few buckets need many passes.
+    monkeypatch.setattr(quantiles, "BUCKETS", 3)
     assert quantiles.exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(list(expected), abs=0)
+
+
+def test_exact_quantiles_of_heavy_tails_and_empty_columns(spark):
+    rng = np.random.default_rng(5)
+    wide = np.concatenate([10.0 ** rng.uniform(-300, 300, 2000), -(10.0 ** rng.uniform(-300, 300, 1999)), [1.7e308, -1.7e308]])
+    df = spark.createDataFrame([(float(v), None, float("inf")) for v in wide], "x double, none double, inf double")
+    got = quantiles.exact_quantiles(df, ["x", "none", "inf"], [0.0, 0.25, 0.5, 1.0], finite_only=False)
+    assert got["x"] == [float(np.sort(wide)[int(p * 4000)]) for p in (0.0, 0.25, 0.5, 1.0)]
+    assert got["none"] == [None] * 4
+    whole = quantiles._search(df.select(F.col("x").alias("x0")), {(0, 1234): (0.0, 0.0)})
+    assert whole == {(0, 1234): np.sort(wide)[1234]}

@@ -39,3 +39,11 @@ def test_workbook_rows_become_raw_panel_rows(spark, tmp_path):
     assert usable.count() == 1 and rejected.count() == 1
     typed = usable.first()
     assert typed.area_ha is None and typed.production_kg == 5000.0 and typed.yield_kg_ha is None
+
+
+def test_workbooks_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for year in ("1997", "1998"):
+        (tmp_path / year).mkdir()
+        # The tiny made-up workbook again.
+        _workbook(tmp_path / year / "data.xlsx")
+    assert normalize_headers(read_workbook_rows(spark, str(tmp_path))).count() == 4
