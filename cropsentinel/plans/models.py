@@ -24,8 +24,11 @@ PRIMARY = "boosted"
 ROW_KEY = ("region", "crop", "year")
 
 
-def stored_models(spark: SparkSession, data_dir: str, names=MODELS) -> list[PackedEnsemble]:
-    nodes = read_nodes(spark, table_path(data_dir, "model_nodes"))
+def stored_models(
+    spark: SparkSession, data_dir: str, names=MODELS, models_path: str | None = None
+) -> list[PackedEnsemble]:
+    """The named ensembles from ``models_path``, a node table that training saved, or else from ``data_dir``."""
+    nodes = read_nodes(spark, models_path or table_path(data_dir, "model_nodes"))
     return [load_ensemble(nodes, n, COMPACT_FEATURES) for n in names]
 
 

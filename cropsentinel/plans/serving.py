@@ -122,7 +122,8 @@ def donor_inputs(keys: DataFrame, history: DataFrame) -> DataFrame:
 
 def autofill(reqs: DataFrame, history: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted requests with their 15-feature model input, and the rejected requests."""
-    classified = classify(reqs, dictionary)
+    # Keys, answers and rejects all come from here: read and deduplicate the log once.
+    classified = materialize(classify(reqs, dictionary))
     accepted = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = classified.filter(F.col("reject_reason").isNotNull())
     keys = materialize(accepted.select("region", "crop", "year").distinct())
@@ -182,11 +183,11 @@ def answer_requests(reqs: DataFrame, history: DataFrame, dictionary: DataFrame,
     distinct key is scored once and the answers are joined back to the
     requests; a key asked about many times costs one scoring.
     """
-    classified = classify(reqs, dictionary)
+    # Keys, answers and rejects all come from here: read and deduplicate the log once.
+    classified = materialize(classify(reqs, dictionary))
     accepted = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = classified.filter(F.col("reject_reason").isNotNull())
-    # Distinct request keys are bounded by series x requested years; materialize
-    # them once so the request log is scanned and deduplicated only once here.
+    # Distinct request keys are bounded by series x requested years.
     keys = materialize(accepted.select("region", "crop", "year", "region_code", "crop_code").distinct())
     inputs = keys.join(donor_inputs(keys.select("region", "crop", "year"), history), ["region", "crop", "year"])
     per_key = _answer(inputs, models, ["region", "crop", "year", "match_tier"])
@@ -194,11 +195,14 @@ def answer_requests(reqs: DataFrame, history: DataFrame, dictionary: DataFrame,
     return answers, rejected
 
 
-def serve_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged request with both models; write answers and quarantine."""
+def serve_risk_requests(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Answer every logged request with both models; write answers and quarantine.
+
+    ``models_path`` names a node table that training saved, to use instead of the given one.
+    """
     history, dictionary = compact_table(spark, data_dir)
     answers, rejected = answer_requests(
-        requests(spark, data_dir), history, dictionary, stored_models(spark, data_dir)
+        requests(spark, data_dir), history, dictionary, stored_models(spark, data_dir, models_path=models_path)
     )
     out = job_dir(spark, "serve_risk_requests")
     rejected.write.parquet(f"{out}/quarantine")
@@ -294,7 +298,7 @@ def scenario_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario_defaults_row(history)
 
 
-def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_scenarios(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """Score what-if scenarios with the primary model; unset inputs take the defaults.
 
     Derived features are used as entered, not recomputed.  Scenarios with an
@@ -336,7 +340,8 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "score_scenarios")
     coded.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     accepted = coded.filter(F.col("reject_reason").isNull())
-    scored = score_wide(accepted, stored_models(spark, data_dir, ("boosted",)), COMPACT_FEATURES, ["scenario_id"])
+    models = stored_models(spark, data_dir, ("boosted",), models_path)
+    scored = score_wide(accepted, models, COMPACT_FEATURES, ["scenario_id"])
     return scored.select(
         "scenario_id",
         F.col("boosted_prediction").alias("risk_level"),
