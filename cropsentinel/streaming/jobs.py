@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +113,9 @@ def stream_panel_upserts(
     return panel.read()
 
 
-def stream_risk_requests(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def stream_risk_requests(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Answer requests continuously as they arrive in the request log.
 
     Redeliveries are identical rows (same ``received_at``), so dropping
@@ -125,8 +129,9 @@ def stream_risk_requests(spark: SparkSession, data_dir: str, workdir: str | None
     rejected_log = EpochLog(spark, f"{base}/quarantine", REJECTED_REQUEST_SCHEMA)
     history, dictionary = compact_table(spark, data_dir)
     models = stored_models(spark, data_dir)
+    options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     source = (
-        stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA)
+        stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA, **options)
         .withColumn("_received", event_time("received_at"))
         .withWatermark("_received", "1 hour")
         .dropDuplicatesWithinWatermark(["request_id"])
@@ -155,27 +160,14 @@ def stream_risk_requests(spark: SparkSession, data_dir: str, workdir: str | None
     return answers.read()
 
 
-def stream_request_counts_hourly(
-    spark: SparkSession, data_dir: str, workdir: str | None = None
-) -> DataFrame:
-    """Requests per region in hourly windows of ``requested_at``, counted continuously.
+def hourly_counts(requests: DataFrame) -> DataFrame:
+    """Requests per hour of ``requested_at`` and region, for a stream or a stored log.
 
-    A request counts only if it was received at most one hour after its
-    window ended; later ones are dropped as late.  The watermark on
-    ``requested_at`` (two hours) bounds the window and deduplication state:
-    a request that still counts can never be behind it, because the log
-    arrives in ``received_at`` order.  Each micro-batch upserts the changed
-    window counts into a keyed table; a window's count is final once the
-    watermark has passed its end.
+    A request counts once however often it was delivered, and only if it was
+    received at most one hour after its window ended.
     """
-    base = workdir or job_dir(spark, "stream_request_counts_hourly")
-    checkpoint = f"{base}/checkpoint"
-    counts = VersionedTable(
-        spark, f"{base}/counts", HOURLY_SCHEMA, partition_col=F.date_format("window_start", "yyyy-MM")
-    )
-    source = (
-        stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA)
-        .withColumn("region", strip_ws("region"))
+    return (
+        requests.withColumn("region", strip_ws("region"))
         .filter(F.col("region").isNotNull())
         .withColumn("_event", event_time("requested_at"))
         .withColumn("_received", event_time("received_at"))
@@ -188,20 +180,43 @@ def stream_request_counts_hourly(
         .select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "region", "requests")
     )
 
-    def latest_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-        # Counts of a window only grow, so the largest reported count is the latest.
-        return current.unionByName(batch).groupBy("window_start", "region").agg(
-            F.max("requests").alias("requests")
-        )
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        counts.merge(batch, f"{checkpoint}#{epoch}", latest_counts)
+def stream_request_counts_hourly(
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    files_per_trigger: int | None = None,
+    log_ended: bool = True,
+) -> DataFrame:
+    """Requests per region in hourly windows of ``requested_at``, counted continuously.
+
+    The watermark on ``requested_at`` (two hours) bounds the window and
+    deduplication state: a request that still counts can never be behind it,
+    because the log arrives in ``received_at`` order.  Each window is published
+    once, when the watermark has passed its end.
 
+    The last windows of a log stay open, as nothing later moves the watermark.
+    With ``log_ended`` they are counted from the stored log and added to the
+    returned rows, but not published: a later run over a longer log still
+    publishes them once.  Without it only published windows are returned.
+    """
+    base = workdir or job_dir(spark, "stream_request_counts_hourly")
+    published = EpochLog(spark, f"{base}/counts", HOURLY_SCHEMA)
+    options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    source = stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA, **options)
     _run(
-        source.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
+        hourly_counts(source).writeStream.outputMode("append")
+        .foreachBatch(lambda batch, epoch: published.commit(epoch, batch))
+        .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    return counts.read()
+    final = published.read()
+    if not log_ended:
+        return final
+    log = spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, "risk_requests"))
+    # Windows close in order of time, so the open ones are those after the last published.
+    last = final.agg(F.max("window_start")).first()[0]
+    if last is not None:
+        log = log.filter(F.col("requested_at") >= F.lit(last + timedelta(hours=1)).cast("timestamp_ntz"))
+    return final.unionByName(hourly_counts(log))

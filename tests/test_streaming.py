@@ -1,4 +1,4 @@
-import pytest
+from datetime import datetime
 
 from cropsentinel.plans import panel
 from cropsentinel.streaming import jobs
@@ -19,3 +19,27 @@ def test_hourly_counts_drop_late_requests(spark, sf_dir, tmp_path):
 
     got = jobs.stream_request_counts_hourly(spark, sf_dir, workdir=str(tmp_path / "hourly"))
     assert_matches(got, sf_dir, reports_sql.STREAM_REQUEST_COUNTS_HOURLY_SQL)
+
+
+def test_hourly_windows_are_published_once_when_final(spark, tmp_path):
+    """Requests made up for the test arrive in two files, with a run after each."""
+    at = lambda hour, minute: datetime(2025, 3, 1, hour, minute)
+
+    def deliver(rows):
+        rows = [(i, 1, asked, got, "api", 2020, region, "Teff") for i, asked, got, region in rows]
+        frame = spark.createDataFrame(rows, jobs.REQUEST_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "risk_requests.parquet"))
+
+    def run(**options):
+        got = jobs.stream_request_counts_hourly(spark, str(tmp_path), workdir=str(tmp_path / "work"), **options)
+        return sorted((r.window_start.hour, r.region, r.requests) for r in got.collect())
+
+    deliver([
+        (1, at(1, 10), at(1, 11), "A"), (1, at(1, 10), at(1, 11), "A"), (2, at(1, 50), at(2, 59), " A "),
+        (3, at(1, 5), at(3, 1), "A"), (4, at(1, 20), at(3, 2), None), (5, at(4, 30), at(4, 30), "B"),
+    ])
+    assert run(log_ended=False) == [(1, "A", 2)]
+    assert run() == [(1, "A", 2), (4, "B", 1)]
+    deliver([(6, at(4, 40), at(4, 41), "B"), (7, at(9, 0), at(9, 0), "A")])
+    assert run(log_ended=False) == [(1, "A", 2), (4, "B", 2)]
+    assert run() == [(1, "A", 2), (4, "B", 2), (9, "A", 1)]
