@@ -52,7 +52,7 @@ WALKS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdef
 _RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 _DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01])|"
                    r"(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d")
-_NAME = re.compile(r"[A-Za-z][a-z]*[aeiouy][a-z]*|[A-Z]*[AEIOUY][A-Z]*")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Bits of an unknown word of ordinary spelling, of each further part, and of a character by brute force.
 WORD_BITS, JOIN_BITS = 17.0, 2.0
 _NEXT_TO = {a + b for walk in WALKS for a, b in [*zip(walk, walk[1:]), *zip(walk[1:], walk)]}
@@ -78,7 +78,7 @@ def parts(value: str) -> list[tuple[int, int, float]]:
     for m in _DATE.finditer(value):
         found.append((m.start(), m.end(), math.log2(130 if m.end() - m.start() == 4 else 130 * 365)))
     for m in _NAME.finditer(value):
-        if 3 <= m.end() - m.start() <= 12 and not re.search("(?i)[^aeiouy]{5}", m[0]):
+        if 3 <= m.end() - m.start() <= 12 and re.search("(?i)[aeiouy]", m[0][1:]) and not re.search("(?i)[^aeiouy]{5}", m[0]):
             found.append((m.start(), m.end(), WORD_BITS))
     for m in re.finditer(r"(.{1,8}?)\1+", value, re.S):
         if m.end() - m.start() >= 3:

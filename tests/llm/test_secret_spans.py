@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 from cropsentinel.llm import secret_spans as secrets
@@ -64,3 +65,9 @@ def test_only_values_that_are_hard_to_guess_are_added():
     assert added("password: 'p@X9!vv#81Qz'") == ["guess"]
     assert added("pwd = password123") == added("pwd: changeme2020") == added("passphrase: ordinary") == []
     assert added("the ordinary text T7#kq9!Zm2@x") == []
+
+
+def test_very_long_values_are_searched_in_reasonable_time():
+    """The value is made up for the test: one long run without vowels."""
+    value = "".join(random.Random(1).choices("bcdfghjklmnpqrstvwxz", k=100_000))
+    assert secrets.find_secrets(f"pwd: {value}") == ([], [(5, "guess", 100_005)])
