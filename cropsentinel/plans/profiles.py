@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cropsentinel.functions.labels import CATEGORY_CUTS, RISK_NAMES, risk_category, risk_label
 from cropsentinel.functions.numeric import safe_div
 from cropsentinel.operators.features import COMPACT_FEATURES, group_stats, series_window
 from cropsentinel.operators.ordering import rank_within, seeded_hash, top_k
 from cropsentinel.operators.quantiles import exact_quantiles
-from cropsentinel.plans.features import compact_history, full_warning_score
+from cropsentinel.plans.features import build_full_feature_table, compact_history, full_warning_score
 from cropsentinel.plans.panel import current_panel, raw_panel
+from cropsentinel.session import materialize
 from cropsentinel.sources.panel import PANEL_COLUMNS
 
 CT_COLUMNS = COMPACT_FEATURES + ("risk_label", "region", "crop")
@@ -34,17 +38,15 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 DESCRIBED = ("year", "area_ha", "production_kg", "yield_kg_ha")
 
 
-def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per measure."""
-    panel = current_panel(spark, data_dir)
-    stacked = panel.select(
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of each numeric column.
+
+    Nulls are ignored; a column without values has count 0 and nulls.  ``df``
+    is read several times, so it should be stored or cheap to compute.
+    """
+    stacked = df.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("v"))
-                    for c in DESCRIBED
-                ]
-            )
+            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("_c")
     ).select("_c.field", "_c.v")
     stats = stacked.groupBy("field").agg(
@@ -54,22 +56,24 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    quartiles = exact_quantiles(panel, DESCRIBED, [0.25, 0.5, 0.75], finite_only=False)
-    qrows = spark.createDataFrame(
-        [(f, *quartiles[f]) for f in DESCRIBED], "field string, q0 double, q1 double, q2 double"
-    ).select("field", F.array("q0", "q1", "q2").alias("_q"))
-    stats = stats.join(F.broadcast(qrows), "field", "left")
-    return stats.select(
-        "field",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75], finite_only=False)
+    qrows = df.sparkSession.createDataFrame(
+        [(f, *quartiles[f]) for f in columns], "field string, q25 double, q50 double, q75 double"
     )
+    return stats.join(F.broadcast(qrows), "field", "left").select(
+        "field", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each measure of the current panel."""
+    return describe(current_panel(spark, data_dir), DESCRIBED)
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric column of the full feature table."""
+    table = materialize(build_full_feature_table(spark, data_dir))
+    return describe(table, [f.name for f in table.schema if isinstance(f.dataType, NumericType)])
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
