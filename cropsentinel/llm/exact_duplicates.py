@@ -9,8 +9,9 @@ by a shuffle on their digest.
 
 Texts are compared by the SHA-256 of their UTF-8 bytes, unchanged; a null
 text counts as empty.  In each group the row with the largest id stays.  Rows
-that repeat an id with the same text stay or go together.  An empty table
-gives an empty result; columns besides the id and the text are not read.
+that repeat an id with the same text are marked alike; of those that stay,
+:func:`drop_exact_copies` returns one.  An empty table gives an empty result;
+columns besides the id and the text are not read.
 """
 
 from __future__ import annotations
@@ -69,14 +70,24 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def document_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The id of a document, or where it has none, a large number made from its text."""
+    made = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), 2) + F.lit(2**62)
+    return F.coalesce(F.col(id_col), made.cast(docs.schema[id_col].dataType))
+
+
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats."""
+    """``docs`` with one row for each text: a row of the largest id that has it."""
     groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.filter(~F.col("kept")).select(
-        F.col("doc_id").alias("_dropped_id"), F.unhex("text_sha256").alias("_dropped_digest")
+    marked = materialize(
+        groups.groupBy(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"))
+        .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .filter("not _kept or _rows > 1")
     )
-    same = (F.col(id_col) == F.col("_dropped_id")) & (text_digest(text_col) == F.col("_dropped_digest"))
-    return docs.join(dropped, same, "left_anti")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_digest(text_col) == F.col("_digest"))
+    # Only rows that are repeated as a whole have to be brought together.
+    repeated = docs.join(marked.filter("_kept"), same).dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    return docs.join(marked, same, "left_anti").unionByName(repeated)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cropsentinel.llm.exact_duplicates import document_key
 from cropsentinel.operators.ordering import rank_within
 from cropsentinel.session import materialize, table_path
 
@@ -161,7 +162,8 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     only part of one, that row's text ends after the words taken.
     ``count_col``, if present, is the length of the text and follows it.
     """
-    mixed = mix_sources(docs, id_col, text_col, source_col, **options)
+    keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
+    mixed = mix_sources(keyed, "_key", text_col, source_col, **options)
     taken = mixed.groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("taken").alias("_taken"), F.max("size").alias("_size")
     ).filter(F.col("_taken") > 0)
@@ -172,7 +174,7 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     text = F.when(F.col("_words") < F.col("_size"), leading_words(F.col(text_col), F.col("_words"))).otherwise(
         F.col(text_col)
     )
-    out = docs.join(taken, F.col(id_col) == F.col("_id")).withColumn("_words", F.explode(copies)).withColumn(text_col, text)
+    out = keyed.join(taken, F.col("_key") == F.col("_id")).withColumn("_words", F.explode(copies)).withColumn(text_col, text)
     if count_col in docs.columns:
         out = out.withColumn(count_col, F.length(text_col).cast(docs.schema[count_col].dataType))
     return out.select(docs.columns)

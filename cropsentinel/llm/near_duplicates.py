@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from cropsentinel.llm.batches import map_columns
 from cropsentinel.llm.components import connected_components
+from cropsentinel.llm.exact_duplicates import document_key
 from cropsentinel.session import materialize, table_path
 
 CHUNKS, CHUNK = 12, 6
@@ -250,9 +251,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs, id_col, text_col, similar).filter("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(dropped.distinct(), F.col(id_col) == F.col("_copy"), "left_anti")
+    """``docs`` with one document, that of the smallest id, for each group of near-duplicates.
+
+    Documents without an id come after all others.
+    """
+    keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
+    dropped = near_duplicate_groups(keyed, "_key", text_col, similar).filter("not kept").select(F.col("doc_id").alias("_copy"))
+    return keyed.join(dropped.distinct(), F.col("_key") == F.col("_copy"), "left_anti").drop("_key")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,15 @@ def test_groups_equal_texts_and_keeps_the_largest_id(spark):
     assert dup.drop_exact_copies(docs).columns == docs.columns
 
 
+def test_rows_delivered_twice_leave_one(spark):
+    rows = [(1, "a", "x"), (2, "a", "x"), (2, "a", "x"), (2, "b", "y"), (3, None, "x"), (3, "", "x"), (None, "c", "x"),
+            (None, "c", "x"), (None, "d", "x"), (None, "a", "x")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string")
+    got = [(r.doc_id, r.text or "", r.source) for r in dup.drop_exact_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(2, "a", "x"), (2, "b", "y"), (3, "", "x"), (None, "c", "x"), (None, "d", "x")], key=str)
+
+
 @pytest.mark.parametrize("support", [0.0005, 0.01, 0.4])
 def test_frequent_and_ordinary_texts_agree(spark, support):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', cast(id % 700 as string)) as text")

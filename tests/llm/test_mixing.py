@@ -58,6 +58,14 @@ def test_targets_and_words_taken(spark):
     assert written == {r.doc_id: r.taken for r in got if r.taken}
 
 
+def test_documents_without_an_id_are_mixed_like_others(spark):
+    docs = spark.range(400).selectExpr("if(id % 2 = 0, id, null) as doc_id", "repeat(concat('w', id, ' '), 20 + id % 7) as text", "'a' as source")
+    half = mixing.take_mix(docs, total_share=0.5).selectExpr("doc_id is null as missing", "size(split(trim(text), ' ')) n")
+    words = {r.missing: r.n for r in half.groupBy("missing").agg({"n": "sum"}).toDF("missing", "n").collect()}
+    assert sum(words.values()) == pytest.approx(0.5 * 400 * 23, rel=0.05)
+    assert words[True] > 0.3 * sum(words.values())
+
+
 def test_leading_words_keep_white_space(spark):
     text = "  one\t\ntwo  three\u00a0four "
     df = spark.createDataFrame([(text, 1), (text, 2), (text, 3), ("a b", 1)], "t string, n int")

@@ -60,6 +60,13 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in near.drop_near_copies(docs).collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_near_copies_without_an_id_go(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words, "more"]), " ".join(["less", *words]), "something else"]
+    docs = spark.createDataFrame([(None, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3])], "doc_id long, text string")
+    assert {r.text for r in near.drop_near_copies(docs).collect()} == {texts[1], texts[3]}
+
+
 def test_documents_equal_brute_force(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     assert result(docs) == brute_force([(r.doc_id, r.text) for r in docs.collect()])
