@@ -3,9 +3,10 @@
 Three forms are searched for directly: assignments to credential names, access
 key ids and long hexadecimal strings.  Further values that stand in a
 credential context, such as ``pwd: ...`` or ``password = "..."`` with
-punctuation inside, are split into the cheapest sequence of words, dates,
+punctuation or blanks inside, are split into the cheapest sequence of words, dates,
 repeats, keyboard walks and brute-force stretches.  The value counts as a
-secret if even that sequence takes many guesses.
+secret if even that sequence takes many guesses.  Where a span of fixed form
+covers only a part of such a value, the whole value is a span as well.
 
 Spans are (kind, start, end) in characters, end exclusive.  A null or empty
 text has none.  Repeated rows are searched alike; columns besides the id and
@@ -36,8 +37,10 @@ _ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _MORE_NAMES = ("pwd", "passphrase", "credential", "private_key", "access_key", "auth_key")
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase)|pwd|secret|token|credentials?|(?:api|auth|access|private)[_-]?key)["']?"""
-    r"""\x20*[:=]\x20*(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([!-~]{6,}))""", re.I | re.A
+    r"""\x20*[:=]\x20*(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([!-~]{6,}))""", re.I | re.A
 )
+#: What can follow a value without quotes and belong to the text around it.
+_CLOSING = "\"'`,.;:)]}>"
 
 #: Words that people choose for passwords, the most common first.
 COMMON_WORDS = (
@@ -55,6 +58,8 @@ _DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Bits of an unknown word of ordinary spelling, of each further part, and of a character by brute force.
 WORD_BITS, JOIN_BITS = 17.0, 2.0
+#: Bits of the blanks between two words.
+BLANK_BITS = 1.0
 _NEXT_TO = {a + b for walk in WALKS for a, b in [*zip(walk, walk[1:]), *zip(walk[1:], walk)]}
 
 
@@ -80,6 +85,7 @@ def parts(value: str) -> list[tuple[int, int, float]]:
     for m in _NAME.finditer(value):
         if 3 <= m.end() - m.start() <= 12 and re.search("(?i)[aeiouy]", m[0][1:]) and not re.search("(?i)[^aeiouy]{5}", m[0]):
             found.append((m.start(), m.end(), WORD_BITS))
+    found += [(m.start(), m.end(), BLANK_BITS) for m in re.finditer(r"\s+", value)]
     for m in re.finditer(r"(.{1,8}?)\1+", value, re.S):
         if m.end() - m.start() >= 3:
             times = (m.end() - m.start()) // len(m[1])
@@ -130,11 +136,18 @@ def find_secrets(text: str | None, secret_bits: float = SECRET_BITS) -> tuple[li
     base = sorted(base_spans(text, low), key=order)
     found = list(base)
     if any(name in low for name in _ASSIGN_NAMES + _MORE_NAMES) or "-key" in low or "authkey" in low or "accesskey" in low:
-        for m in _CONTEXT.finditer(text):
-            group = m.lastindex
-            start, end = m.span(group)
-            if all(end <= s or e <= start for s, _, e in base) and guess_bits(m[group]) >= secret_bits:
+        place = 0
+        while m := _CONTEXT.search(text, place):
+            start, end = m.span(m.lastindex)
+            place = end
+            least = start + len(m[3].rstrip(_CLOSING)) if m[3] else end
+            if any(s <= start and least <= e for s, _, e in base):
+                continue
+            if guess_bits(text[start:end]) >= secret_bits:
                 found.append((start, "guess", end))
+            else:
+                # A value that is easy to guess can still hold another context.
+                place = start
     return base, sorted(found, key=order)
 
 

@@ -67,6 +67,22 @@ def test_only_values_that_are_hard_to_guess_are_added():
     assert added("the ordinary text T7#kq9!Zm2@x") == []
 
 
+def test_values_are_found_to_their_end():
+    found = lambda text: [(k, text[s:e]) for s, k, e in secrets.find_secrets(text)[1]]
+    assert found('password = "hunter22!Zm2@x"') == [("assign", 'password = "hunter22'), ("guess", "hunter22!Zm2@x")]
+    assert found('passphrase: "correct horse battery staple"') == [("guess", "correct horse battery staple")]
+    assert found("password: 'correct horse battery staple'") == [
+        ("assign", "password: 'correct"), ("guess", "correct horse battery staple")]
+    assert found(f"(token={HEX}), then") == [("assign", f"token={HEX}"), ("hex", HEX)]
+    assert found('passphrase: "your password here"') == []
+    assert found('pwd: "pwd: T7#kq9!Zm2@x" and pwd: "none" or pwd: T7#kq9!Zm2@x')[-1] == ("guess", "T7#kq9!Zm2@x")
+
+
+def test_many_contexts_are_searched_in_reasonable_time():
+    for text in ("token=" * 20_000, 'pwd: "' * 20_000, "pwd: 'x y z' " * 10_000, "password=ab!cdefgh " * 10_000):
+        secrets.find_secrets(text)
+
+
 def test_very_long_values_are_searched_in_reasonable_time():
     """The value is made up for the test: one long run without vowels."""
     value = "".join(random.Random(1).choices("bcdfghjklmnpqrstvwxz", k=100_000))
