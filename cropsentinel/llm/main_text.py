@@ -7,9 +7,11 @@ element can only stay if its parent stays, and among such choices the one with
 the largest total score wins, so no paragraph is kept inside a dropped menu.
 
 The trees learn from a bounded sample of pages whose own markup names the
-article.  Every element is learned three times: as it is, without what its tag
-and attributes say, and with the shape of another.  So names decide where a
-page has them, and pages without names are judged by their shape.
+article by its tag.  Where no page of the sample does, they learn from what
+class, id and role words say, and from text density.  Every element is learned
+three times: as it is, without what its tag and attributes say, and with the
+shape of another.  So names decide where a page has them, and pages without
+names are judged by their shape.
 
 Scripts, styles and comments never count as text.  A null, empty or textless
 page gives the empty text.  A page cut off in the middle is read to its end.
@@ -35,16 +37,23 @@ from cropsentinel.session import table_path
 TRAIN_ROWS = 1_000
 
 #: Elements whose content is not text of the page.
-UNREAD = frozenset("script style title textarea noscript iframe template svg math select object audio video canvas".split())
+UNREAD = frozenset(
+    "script style title textarea noscript iframe template svg select audio video canvas annotation annotation-xml".split()
+)
 #: Elements that run inside a line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr object param embed "
+    # Formulas and their parts.
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around the article: menus, headers, footers, sidebars and forms.
 AROUND = frozenset("nav header footer aside form menu dialog button fieldset".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that are a part of an article, however long.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption".split())
 #: Words in class, id and role that name parts around an article, and the article itself.
 AROUND_WORDS = frozenset(
     "ad ads adv advert adverts advertisement banner sponsor sponsored promo cookie cookies consent gdpr notice alert "
@@ -213,6 +222,42 @@ def markup_labels(page: Page) -> np.ndarray | None:
     return label if label[0] else None
 
 
+def density_labels(page: Page) -> np.ndarray | None:
+    """1 for elements that seem to hold text of the article; None if all text is in links or around an article.
+
+    Plain blocks are those outside the parts around an article with less than
+    half of their text in links.  The article is what class, id and role words
+    name, if that holds half of the plain text, and else the smallest element
+    that does and is no single paragraph.
+    """
+    size = len(page.tag)
+    region, chars = regions(page), [0] * size
+    for node, text in page.blocks:
+        chars[node] += len(text)
+    plain = [n if region[i] >= 0 and 2 * page.linked[i] < n else 0 for i, n in enumerate(chars)]
+    if not any(plain):
+        return None
+    inside, below = [False] * size, list(plain)
+    for node in range(1, size):
+        inside[node] = inside[page.parent[node]] or page.named[node] > 0
+    for node in range(size - 1, 0, -1):
+        below[page.parent[node]] += below[node]
+    if 2 * sum(n for n, named in zip(plain, inside) if named) < below[0]:
+        # Elements follow their parents, so the last one that holds half is the smallest.
+        above = {0, *page.parent}
+        article = max(
+            node for node in range(size)
+            if 2 * below[node] >= below[0] and page.tag[node] not in PARAGRAPHS and (node in above or page.tag[node] == "td")
+        )
+        inside = [False] * size
+        for node in range(article, size):
+            inside[node] = node == article or inside[page.parent[node]]
+    label = np.array([float(n > 0 and named) for n, named in zip(plain, inside)])
+    for node in range(size - 1, 0, -1):
+        label[page.parent[node]] = max(label[page.parent[node]], label[node])
+    return label
+
+
 def choose_elements(page: Page, scores: np.ndarray) -> list[bool]:
     """The elements that stay: the best total score with no element kept without its parent."""
     best = scores.tolist()
@@ -239,11 +284,16 @@ def fit_element_trees(pages: DataFrame, id_col: str = "page_id", html_col: str =
         for text in texts:
             page = read_page(text)
             labels = markup_labels(page)
+            tagged = labels is not None
+            if not tagged:
+                labels = density_labels(page)
             if labels is not None:
-                found.append(np.column_stack([labels, element_features(page)]))
-        return [[x.tobytes() for x in found]]
+                found.append((tagged, np.column_stack([labels, element_features(page)]).tobytes()))
+        return [[x[0] for x in found], [x[1] for x in found]]
 
-    rows = [np.frombuffer(r.rows, np.float64) for r in map_columns(sample, lambda: learn, "rows binary").collect()]
+    learned = map_columns(sample, lambda: learn, "tagged boolean, rows binary").collect()
+    tagged = any(r.tagged for r in learned)
+    rows = [np.frombuffer(r.rows, np.float64) for r in learned if r.tagged == tagged]
     width = 1 + element_features(Page()).shape[1]
     known = np.concatenate([*rows, np.zeros(0)]).reshape(-1, width)
     unnamed, shapeless = known.copy(), known.copy()

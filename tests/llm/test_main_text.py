@@ -45,6 +45,34 @@ def test_pages_without_names_are_judged_by_shape(trees):
     assert text.count("weather") == 8 and "Link" not in text
 
 
+@pytest.mark.parametrize("name", ['class="content"', ""])
+@pytest.mark.parametrize("count", [1, 3, 60])
+def test_sites_without_article_tags_keep_their_text(spark, name, count):
+    links = "".join(f'<tr><td><a href="/{i}">Link number {i}</a></td></tr>' for i in range(8))
+    page = lambda i: f"""<table><tr><td><table>{links}</table></td><td><div {name}><h1>Title {i}</h1>
+    {"".join(f"<p>{LONG}{k}</p>" for k in range(2 + i % 5))}</div></td></tr></table><div class="footer">Imprint</div>"""
+    pages = spark.createDataFrame([(i, None, page(i)) for i in range(count)], "page_id long, url string, html string")
+    for row in main_text.extract_main_text(pages).collect():
+        paragraphs = [f"{LONG}{k}" for k in range(2 + row.page_id % 5)]
+        assert row.text == "\n\n".join([f"Title {row.page_id}", *paragraphs])
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_one_long_paragraph_is_not_the_whole_article(tag):
+    page = main_text.read_page(f"<div><{tag}>{LONG}</{tag}><{tag}>{LONG * 9}</{tag}></div><ul><li><a>Menu</a></li></ul>")
+    assert main_text.density_labels(page).tolist() == [1, 1, 1, 1, 0, 0]
+    cell = main_text.read_page(f"<table><tr><td>Weather today</td><td>{LONG}<br>{LONG}</td></tr></table>")
+    assert main_text.density_labels(cell).tolist() == [1, 1, 1, 0, 1]
+
+
+def test_formulas_and_objects_run_inside_a_line(trees):
+    page = f"""<article><p>{LONG}</p><p>The area is <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></mrow>
+    <annotation encoding="application/x-tex">a=r^2</annotation></semantics></math> as in <object data="x.svg"><param name="a">the
+    drawing</object> here.</p></article>"""
+    text = main_text.extract_texts([page], trees)[0]
+    assert text.split("\n\n")[1] == "The area is a=r2 as in the drawing here."
+
+
 def test_odd_pages(spark, trees):
     texts = [None, "", "<", "a < b", "<p", "<article><p>cut off in the mid", "<!-- <p>no</p>", "</div></p>", "<article>" * 3000 + "deep",
              '<p class="x>' * 200]
