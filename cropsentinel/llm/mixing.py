@@ -5,7 +5,7 @@ share it by weight, but no source is taken more than ``max_repeats`` times:
 what exceeds that is shared again among the others.  The targets are then
 handed out as blocks of equal size, each block going to the source with the
 highest quotient ``target / (2 * blocks + 1)``.  Each source's documents are
-spread over small shards; a shard's quota of blocks is rounded by the divisor
+spread over shards of many blocks; a shard's quota of blocks is rounded by the divisor
 form of the same rule.  Inside a shard the documents are laid end to end in a
 seeded order, and the mix takes the leading blocks of its quota, starting
 again from the front when the quota exceeds the shard.
@@ -36,8 +36,8 @@ TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 #: Words in a block.
 BLOCK_WORDS = 64
-#: Documents in a shard, about.
-SHARD_DOCUMENTS = 32
+#: Documents and blocks in a shard, at least, about.  With many blocks, rounding a shard's quota changes it little.
+SHARD_DOCUMENTS, SHARD_BLOCKS = 32, 256
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -122,7 +122,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = targets.agg(F.sum("target")).first()[0] or 0
     quotas = materialize(apportion(targets, round(total / block_words)))
 
-    shards = F.greatest(F.lit(1), F.floor(F.col("documents") / shard_documents))
+    # Documents without words fill no blocks and are only spread by their number.
+    by_number = F.floor(F.col("documents") / shard_documents)
+    by_words = F.floor(F.col("source_size") / (SHARD_BLOCKS * block_words))
+    shards = F.greatest(F.lit(1), F.when(F.col("size") > 0, F.least(by_number, by_words)).otherwise(by_number))
     placed = (
         sized.withColumnRenamed("source", "_source")
         .join(quotas, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")

@@ -58,6 +58,13 @@ def test_targets_and_words_taken(spark):
     assert written == {r.doc_id: r.taken for r in got if r.taken}
 
 
+@pytest.mark.parametrize("words, share", [(1, 0.3), (1, 0.5), (4, 0.3)])
+def test_very_short_texts_reach_their_target(spark, words, share):
+    docs = spark.range(60_000).selectExpr("id as doc_id", f"repeat('w ', {words}) as text", "'a' as source")
+    taken = mixing.mix_sources(docs, total_share=share).agg({"taken": "sum"}).first()[0]
+    assert taken == pytest.approx(share * words * 60_000, rel=0.02)
+
+
 def test_documents_without_an_id_are_mixed_like_others(spark):
     docs = spark.range(400).selectExpr("if(id % 2 = 0, id, null) as doc_id", "repeat(concat('w', id, ' '), 20 + id % 7) as text", "'a' as source")
     half = mixing.take_mix(docs, total_share=0.5).selectExpr("doc_id is null as missing", "size(split(trim(text), ' ')) n")
