@@ -29,8 +29,8 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return drop_near_copies(docs)
+    """Keep one document of each group whose sequences of five words agree by 80 percent."""
+    return drop_near_copies(docs, words=5)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

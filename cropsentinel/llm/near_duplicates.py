@@ -1,6 +1,7 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A document is the set of its distinct two-word sequences.  Its signature has
+A document is the set of its distinct sequences of two words, or of another
+number if asked for.  Its signature has
 72 MinHash values of 16 bits, cut into 12 chunks of 6.  Two signatures that
 differ in at most 23 places have, by the pigeonhole principle, a chunk that
 differs in at most one place.  So each chunk gives six keys, leaving out one
@@ -18,7 +19,7 @@ comparing all pairs of a large group:
    its main component are compared with the others, in blocks of bounded size.
 
 Documents with equal sets are one candidate.  A text is lower-cased in A-Z and
-split at ASCII white space; a single word is a sequence of its own.  Documents
+split at ASCII white space; a text with fewer words is a sequence of its own.  Documents
 without words, null included, are linked with nothing.  Repeated rows share
 their component.  Columns besides the id and the text are not read.
 """
@@ -42,6 +43,8 @@ from cropsentinel.session import materialize, table_path
 CHUNKS, CHUNK = 12, 6
 #: Percent of the union that two sets must share.
 SIMILAR = 80
+#: Words in a sequence.
+WORDS = 2
 #: Documents on one side of a block that is compared at once.
 BLOCK = 256
 #: Hashed words that a task keeps before it starts its memory anew.
@@ -61,7 +64,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Shingler(dict):
-    """Turns texts into sets of hashed two-word sequences; keeps the hashes of words."""
+    """Turns texts into sets of hashed sequences of ``words`` words; keeps the hashes of words."""
+
+    def __init__(self, words: int = WORDS):
+        super().__init__()
+        self.words = words
 
     def __missing__(self, word: bytes) -> int:
         found = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -73,9 +80,10 @@ class Shingler(dict):
             self.clear()
         words = (text or "").encode().lower().split()
         hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        if len(words) > 1:
-            hashes = hashes[:-1] * np.uint64(3) + _mix(hashes[1:])
-        return np.unique(_mix(hashes))
+        own, sequences = _mix(hashes), hashes
+        for k in range(1, min(self.words, len(words))):
+            sequences = sequences[:-1] * np.uint64(3) + own[k:]
+        return np.unique(_mix(sequences))
 
 
 def signature_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -90,11 +98,11 @@ def signature_keys(sets: list[np.ndarray]) -> np.ndarray:
     return _mix(places.sum(2, dtype=np.uint64)[:, :, None] - places + _SALTS[1]).reshape(len(sets), -1)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """(doc_id, text) to doc_id, n_shingles, form (a digest of the set, null if empty) and keys."""
 
     def start():
-        shingler = Shingler()
+        shingler = Shingler(words)
 
         def sketch(ids, texts):
             sets = [shingler.shingles(t) for t in texts]
@@ -128,7 +136,7 @@ def shared_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return sizes
 
 
-def confirm_blocks(requests: DataFrame, texts: DataFrame, similar: int = SIMILAR) -> DataFrame:
+def confirm_blocks(requests: DataFrame, texts: DataFrame, similar: int = SIMILAR, words: int = WORDS) -> DataFrame:
     """Compare the documents of each block on their full sets; links (a, b) of similar ones.
 
     ``requests`` has block (binary), side (0 or 1), doc and component.  Each
@@ -139,7 +147,7 @@ def confirm_blocks(requests: DataFrame, texts: DataFrame, similar: int = SIMILAR
     ordered = rows.repartition("block").sortWithinPartitions("block", "side", "doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(words)
         links: list[tuple[int, int]] = []
         block, sides = None, ([], [])
 
@@ -215,10 +223,10 @@ def rest_requests(members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          similar: int = SIMILAR) -> DataFrame:
+                          similar: int = SIMILAR, words: int = WORDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept (the smallest id of its component)."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = materialize(sketch_documents(texts))
+    sketches = materialize(sketch_documents(texts, words))
     forms = sketches.filter("form is not null").groupBy(F.col("form").alias("own")).agg(F.min("doc_id").alias("doc"))
     first = sketches.join(forms, F.col("doc_id") == F.col("doc"), "left_semi")
     keyed = first.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
@@ -235,11 +243,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     asked = members.select("doc").distinct()
     involved = materialize(texts.join(asked, F.col("doc_id") == F.col("doc"), "left_semi").dropDuplicates(["doc_id"]))
 
-    stars = connected_components(confirm_blocks(star_requests(members), involved, similar))
+    stars = connected_components(confirm_blocks(star_requests(members), involved, similar, words))
     placed = members.join(stars, F.col("doc") == F.col("node"), "left").select(
         "key", "doc", "centre", F.coalesce("component", "doc").alias("component")
     )
-    more = confirm_blocks(rest_requests(materialize(placed)), involved, similar)
+    more = confirm_blocks(rest_requests(materialize(placed)), involved, similar, words)
     centre_links = stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = connected_components(centre_links.unionByName(more))
 
@@ -250,13 +258,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR,
+                     words: int = WORDS) -> DataFrame:
     """``docs`` with one document, that of the smallest id, for each group of near-duplicates.
 
     Documents without an id come after all others.
     """
     keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
-    dropped = near_duplicate_groups(keyed, "_key", text_col, similar).filter("not kept").select(F.col("doc_id").alias("_copy"))
+    dropped = near_duplicate_groups(keyed, "_key", text_col, similar, words).filter("not kept").select(F.col("doc_id").alias("_copy"))
     return keyed.join(dropped.distinct(), F.col("_key") == F.col("_copy"), "left_anti").drop("_key")
 
 

@@ -60,6 +60,17 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in near.drop_near_copies(docs).collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_longer_sequences_keep_lightly_edited_texts(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [w + "x" * (i % 20 == 10) for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[:98])), (4, "one two three"), (5, "one  Two three"),
+            (6, "two three"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda n: sorted(r.doc_id for r in near.drop_near_copies(docs, words=n).collect())
+    assert kept(2) == [1, 4, 6, 7]
+    assert kept(5) == [1, 2, 4, 6, 7]
+
+
 def test_near_copies_without_an_id_go(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join(words), " ".join([*words, "more"]), " ".join(["less", *words]), "something else"]
