@@ -38,6 +38,8 @@ MAX_REPEATS = 2
 BLOCK_WORDS = 64
 #: Documents and blocks in a shard, at least, about.  With many blocks, rounding a shard's quota changes it little.
 SHARD_DOCUMENTS, SHARD_BLOCKS = 32, 256
+#: Shards in a row that hand on what whole documents take too much or too little.
+CARRY_SHARDS = 128
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -106,11 +108,11 @@ def apportion(shares: DataFrame, blocks: int, votes: str = "target", key: str =
     ).drop("_low", "_high", "_key", "_won")
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 7, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
-                shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target and taken."""
+def deal_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               seed: int = 7, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
+               max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
+               shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+    """One row per document: doc_id, source, size, source_size, target, taken and shard."""
     sized = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
@@ -146,41 +148,61 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("words", F.when(length > 0, words).otherwise(0))
         .withColumn("rounds", rounds)
         .select("doc_id", "source", "size", "source_size", "target",
-                (F.col("rounds") * F.col("size") + part).cast("long").alias("taken"))
+                (F.col("rounds") * F.col("size") + part).cast("long").alias("taken"), "shard")
     )
 
 
-def leading_words(text: Column, words: Column) -> Column:
-    """``text`` up to the end of its ``words``-th word and the white space after it."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    starts_blank = text.rlike(r"\A[\x20\x09-\x0D]").cast("int")
-    return F.array_join(F.slice(pieces, 1, (words + starts_blank).cast("int")), "")
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                **options) -> DataFrame:
+    """One row per document: doc_id, source, size, source_size, target and taken.
+
+    The options are those of :func:`deal_words`.
+    """
+    return deal_words(docs, id_col, text_col, source_col, **options).drop("shard")
+
+
+def whole_documents(mixed: DataFrame) -> DataFrame:
+    """(doc_id, copies): how often each document is taken as a whole.
+
+    ``mixed`` is the result of :func:`deal_words`.  In each shard at most one
+    document is taken in part.  It counts as taken if that is nearer to the
+    quota than leaving it out; the difference is carried to the next shard.
+    """
+    part = F.col("taken") % F.col("size")
+    cut = mixed.filter("size > 0").filter(part > 0)
+    lines = cut.groupBy("source", F.floor(F.col("shard") / CARRY_SHARDS).alias("line")).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "doc_id", "size", part.alias("part")))).alias("cut")
+    )
+
+    def decide(state, document):
+        due = state["carried"] + document["part"]
+        whole = 2 * due >= document["size"]
+        return F.struct(
+            (due - F.when(whole, document["size"]).otherwise(0)).alias("carried"),
+            F.concat(state["whole"], F.array(whole)).alias("whole"),
+        )
+
+    first = F.struct(F.lit(0).cast("long").alias("carried"), F.array().cast("array<boolean>").alias("whole"))
+    decided = lines.select("cut", F.aggregate("cut", first, decide)["whole"].alias("whole"))
+    added = decided.select(F.explode(F.arrays_zip("cut", "whole")).alias("x")).filter("x.whole").select(
+        F.col("x.cut.doc_id").alias("doc_id"), F.lit(0).cast("long").alias("full"), F.lit(1).alias("more")
+    )
+    full = mixed.filter("taken >= size and size > 0").select(
+        "doc_id", F.floor(F.col("taken") / F.col("size")).alias("full"), F.lit(0).alias("more")
+    )
+    return full.unionByName(added).groupBy("doc_id").agg((F.max("full") + F.max("more")).alias("copies"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             count_col: str = "n_chars", **options) -> DataFrame:
+             **options) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``.
 
-    A document that the mix takes more than once is repeated; where it takes
-    only part of one, that row's text ends after the words taken.
-    ``count_col``, if present, is the length of the text and follows it.
+    Documents are taken whole; one that the mix takes more than once is repeated.
     """
     keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
-    mixed = mix_sources(keyed, "_key", text_col, source_col, **options)
-    taken = mixed.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")
-    ).filter(F.col("_taken") > 0)
-    copies = F.transform(
-        F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("long")),
-        lambda k: F.least(F.col("_size"), F.col("_taken") - (k - 1) * F.col("_size")),
-    )
-    text = F.when(F.col("_words") < F.col("_size"), leading_words(F.col(text_col), F.col("_words"))).otherwise(
-        F.col(text_col)
-    )
-    out = keyed.join(taken, F.col("_key") == F.col("_id")).withColumn("_words", F.explode(copies)).withColumn(text_col, text)
-    if count_col in docs.columns:
-        out = out.withColumn(count_col, F.length(text_col).cast(docs.schema[count_col].dataType))
-    return out.select(docs.columns)
+    taken = whole_documents(materialize(deal_words(keyed, "_key", text_col, source_col, **options)))
+    taken = taken.select(F.col("doc_id").alias("_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
+    return keyed.join(taken, F.col("_key") == F.col("_id")).withColumn("_copy", F.explode("_copies")).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import collections
+
 import pytest
 
 from cropsentinel.llm import mixing
@@ -54,8 +56,24 @@ def test_targets_and_words_taken(spark):
 
     corpus = mixing.take_mix(docs)
     assert corpus.columns == docs.columns
-    written = {r.doc_id: r.n for r in corpus.selectExpr("doc_id", "size(split(trim(text), ' +')) n").groupBy("doc_id").agg({"n": "sum"}).toDF("doc_id", "n").collect()}
-    assert written == {r.doc_id: r.taken for r in got if r.taken}
+    texts = {i: text for text, _, i in rows}
+    written = corpus.collect()
+    assert all(r.text == texts[r.doc_id] for r in written)
+    for source in sizes:
+        words = sum(len(r.text.split()) for r in written if r.source == source)
+        assert abs(words - sum(r.taken for r in got if r.source == source)) <= sizes[source][0] / 2
+    # Only documents that the mix takes in part can differ.
+    copies = collections.Counter(r.doc_id for r in written)
+    assert all(copies[r.doc_id] in (r.taken // max(r.size, 1), -(-r.taken // max(r.size, 1))) for r in got)
+
+
+def test_long_documents_are_written_whole_and_shares_hold(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', cast(200 + id * 37 % 3000 as int)) as text", "'a' as source")
+    want = mixing.mix_sources(docs, total_share=0.4).agg({"taken": "sum"}).first()[0]
+    written = mixing.take_mix(docs, total_share=0.4).collect()
+    sizes = [len(r.text.split()) for r in written]
+    assert sizes == [200 + r.doc_id * 37 % 3000 for r in written]
+    assert abs(sum(sizes) - want) <= 1600
 
 
 @pytest.mark.parametrize("words, share", [(1, 0.3), (1, 0.5), (4, 0.3)])
@@ -73,13 +91,6 @@ def test_documents_without_an_id_are_mixed_like_others(spark):
     assert words[True] > 0.3 * sum(words.values())
 
 
-def test_leading_words_keep_white_space(spark):
-    text = "  one\t\ntwo  three\u00a0four "
-    df = spark.createDataFrame([(text, 1), (text, 2), (text, 3), ("a b", 1)], "t string, n int")
-    got = [r[0] for r in df.select(mixing.leading_words(df.t, df.n)).collect()]
-    assert got == ["  one\t\n", "  one\t\ntwo  ", text, "a "]
-
-
 def test_empty_and_wordless_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_sources(empty).count() == 0
