@@ -9,7 +9,6 @@ from cropsentinel.functions.labels import (
 from cropsentinel.functions.numeric import (
     clip,
     finite_or_null,
-    is_non_finite_text,
     parse_number,
     safe_div,
     strip_ws,
@@ -19,7 +18,6 @@ __all__ = [
     "alert_color",
     "clip",
     "finite_or_null",
-    "is_non_finite_text",
     "parse_number",
     "risk_category",
     "risk_label",

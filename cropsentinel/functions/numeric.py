@@ -59,11 +59,6 @@ def parse_number(c, keep_non_finite: bool = False) -> Column:
     return finite_or_null(value)
 
 
-def is_non_finite_text(c) -> Column:
-    """True when trimmed text spells inf, -inf, infinity or nan (any case)."""
-    return F.lower(strip_ws(c)).rlike(NON_FINITE_PATTERN)
-
-
 def safe_div(num, den, default=None) -> Column:
     """``num / den``; NULL (or ``default``) when the denominator is 0 or NULL."""
     q = F.try_divide(_col(num), _col(den))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cropsentinel.functions.numeric import parse_number
 from cropsentinel.operators import revisions
 from cropsentinel.session import job_dir, materialize, table_path
+from cropsentinel.sources.batches import read_batches, write_batch
 from cropsentinel.sources.panel import (
     MEASURES,
     PANEL_SCHEMA,
@@ -21,7 +22,6 @@ from cropsentinel.sources.panel import (
     read_raw_panel,
     split_usable,
 )
-from cropsentinel.sources.store import VersionedTable
 
 
 def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +62,21 @@ def upsert_panel_revisions(
 ) -> DataFrame:
     """Merge the typed workbook rows into a persistent keyed panel table.
 
-    The table keeps one row per (region, crop, year); a merge never lets an
-    older release replace a newer one, and a batch id already applied is
-    skipped, so a job restarted after a stop neither loses nor double-applies
-    a batch.  Without a batch id every run merges what it finds, which repeats
-    nothing either.  Returns the table after the merge.
+    The rows are written as one batch of the table; reading it keeps the latest
+    release of every (region, crop, year), so an older release never replaces a
+    newer one.  A batch written again under its id replaces itself, so a job
+    restarted after a stop neither loses nor repeats rows.  Without a batch id
+    every run adds what it finds, which changes nothing either.  Returns the
+    table after the merge.
     """
     path = table or f"{job_dir(spark, 'upsert_panel_revisions')}/panel"
-    store = VersionedTable(spark, path, PANEL_SCHEMA, partition_col="year")
-    batch = typed_rows(spark, data_dir, collapse_repeats=True)
-    store.merge(batch, batch_id or uuid.uuid4().hex, merge_latest)
-    return store.read()
+    write_batch(typed_rows(spark, data_dir), path, batch_id or uuid.uuid4().hex)
+    return read_panel(spark, path)
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Latest release per key over the current table and a new batch."""
-    return revisions.latest_per_key(current.unionByName(batch))
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The latest release per key of a panel table that is kept in batches."""
+    return revisions.latest_per_key(read_batches(spark, path, PANEL_SCHEMA).drop("batch_id"))
 
 
 def panel_as_of(
@@ -135,5 +134,3 @@ def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("years_present").cast("bigint"),
         F.array_except(inner, F.col("_years")).cast("array<int>").alias("missing_years"),
     )
-
-

@@ -72,7 +72,3 @@ def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
 
 def trim_names(df: DataFrame) -> DataFrame:
     return df.withColumn("region", strip_ws("region")).withColumn("crop", strip_ws("crop"))
-
-
-def request_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("requested_at"))

@@ -10,15 +10,13 @@ from pyspark.sql import types as T
 
 from cropsentinel.plans.features import compact_table
 from cropsentinel.plans.models import stored_models
-from cropsentinel.plans.panel import merge_latest
+from cropsentinel.plans.panel import read_panel
 from cropsentinel.plans.serving import answer_requests
 from cropsentinel.functions.numeric import strip_ws
 from cropsentinel.session import job_dir, table_path
+from cropsentinel.sources.batches import create_table, epoch_name, read_batches, write_batch
 from cropsentinel.sources.panel import PANEL_SCHEMA, RAW_PANEL_SCHEMA, split_usable
 from cropsentinel.sources.requests import REQUEST_SCHEMA
-from cropsentinel.sources.store import EpochLog, VersionedTable
-
-QUARANTINE_SCHEMA = T.StructType(RAW_PANEL_SCHEMA.fields + [T.StructField("quarantine_reason", T.StringType())])
 
 ANSWER_SCHEMA = T.StructType(
     [
@@ -35,7 +33,7 @@ ANSWER_SCHEMA = T.StructType(
     ]
 )
 
-REJECTED_REQUEST_SCHEMA = T.StructType(REQUEST_SCHEMA.fields + [T.StructField("reject_reason", T.StringType())])
+REJECTED_REQUEST_COLUMNS = (*REQUEST_SCHEMA.fieldNames(), "reject_reason")
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -69,7 +67,7 @@ def event_time(col: str):
     return F.col(col).cast("timestamp")
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -83,15 +81,14 @@ def stream_panel_upserts(
 ) -> DataFrame:
     """Keep the current panel up to date from workbook rows arriving as a stream.
 
-    Every micro-batch is typed by the ingest rules and merged into a
-    versioned panel table (latest release per key wins, so batch order and
-    size do not matter and late revisions still apply); rows without a
-    usable key go to a quarantine log.  Returns the panel table.
+    Every micro-batch is typed by the ingest rules and added to the panel
+    table, which is read as the latest release per key, so batch order and size
+    do not matter and late revisions still apply.  Rows without a usable key go
+    to a quarantine.  Returns the panel table.
     """
     base = workdir or job_dir(spark, "stream_panel_upserts")
     checkpoint = f"{base}/checkpoint"
-    panel = VersionedTable(spark, f"{base}/panel", PANEL_SCHEMA, partition_col="year")
-    quarantine = EpochLog(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
+    create_table(spark, f"{base}/panel", PANEL_SCHEMA)
     options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     source = stream_source(spark, data_dir, "crop_panel", RAW_PANEL_SCHEMA, **options)
 
@@ -99,18 +96,18 @@ def stream_panel_upserts(
         batch = batch.persist()
         try:
             usable, rejected = split_usable(batch)
-            quarantine.commit(epoch, rejected)
-            panel.merge(usable, f"{checkpoint}#{epoch}", merge_latest)
+            write_batch(rejected, f"{base}/quarantine", epoch_name(epoch))
+            write_batch(usable, f"{base}/panel", epoch_name(epoch))
         finally:
             batch.unpersist()
 
-    _run(
+    run_to_end(
         source.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    return panel.read()
+    return read_panel(spark, f"{base}/panel")
 
 
 def stream_risk_requests(
@@ -121,12 +118,12 @@ def stream_risk_requests(
     Redeliveries are identical rows (same ``received_at``), so dropping
     duplicates within a one-hour watermark on ``received_at`` removes them
     with bounded state.  History and models are fixed for the run.  Answers
-    and rejections are appended per epoch, exactly once.
+    and rejections are written as one batch per epoch, so a replayed epoch
+    replaces its own.
     """
     base = workdir or job_dir(spark, "stream_risk_requests")
     checkpoint = f"{base}/checkpoint"
-    answers = EpochLog(spark, f"{base}/answers", ANSWER_SCHEMA)
-    rejected_log = EpochLog(spark, f"{base}/quarantine", REJECTED_REQUEST_SCHEMA)
+    create_table(spark, f"{base}/answers", ANSWER_SCHEMA)
     history, dictionary = compact_table(spark, data_dir)
     models = stored_models(spark, data_dir)
     options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
@@ -141,23 +138,21 @@ def stream_risk_requests(
     )
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        if answers.committed(epoch) and rejected_log.committed(epoch):
-            return
         batch = batch.persist()
         try:
             got, rejected = answer_requests(batch, history, dictionary, models)
-            rejected_log.commit(epoch, rejected.select(*REJECTED_REQUEST_SCHEMA.fieldNames()))
-            answers.commit(epoch, got)
+            write_batch(rejected.select(*REJECTED_REQUEST_COLUMNS), f"{base}/quarantine", epoch_name(epoch))
+            write_batch(got, f"{base}/answers", epoch_name(epoch))
         finally:
             batch.unpersist()
 
-    _run(
+    run_to_end(
         source.writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    return answers.read()
+    return read_batches(spark, f"{base}/answers", ANSWER_SCHEMA).drop("batch_id")
 
 
 def hourly_counts(requests: DataFrame) -> DataFrame:
@@ -201,17 +196,17 @@ def stream_request_counts_hourly(
     publishes them once.  Without it only published windows are returned.
     """
     base = workdir or job_dir(spark, "stream_request_counts_hourly")
-    published = EpochLog(spark, f"{base}/counts", HOURLY_SCHEMA)
+    create_table(spark, f"{base}/counts", HOURLY_SCHEMA)
     options = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     source = stream_source(spark, data_dir, "risk_requests", REQUEST_SCHEMA, **options)
-    _run(
+    run_to_end(
         hourly_counts(source).writeStream.outputMode("append")
-        .foreachBatch(lambda batch, epoch: published.commit(epoch, batch))
+        .foreachBatch(lambda batch, epoch: write_batch(batch, f"{base}/counts", epoch_name(epoch)))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    final = published.read()
+    final = read_batches(spark, f"{base}/counts", HOURLY_SCHEMA).drop("batch_id")
     if not log_ended:
         return final
     log = spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, "risk_requests"))

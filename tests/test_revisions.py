@@ -3,9 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cropsentinel.operators.revisions import as_of, latest_per_key
-from cropsentinel.plans.panel import merge_latest
+from cropsentinel.plans.panel import current_panel, raw_panel, read_panel, upsert_panel_revisions
+from cropsentinel.sources.batches import read_batches, write_batch
 from cropsentinel.sources.panel import PANEL_SCHEMA
-from cropsentinel.sources.store import VersionedTable
 
 
 def _rows():
@@ -34,47 +34,33 @@ def test_as_of_only_counts_earlier_releases(spark):
     assert as_of(df, "1990-01-01 00:00:00").count() == 0
 
 
-def test_merge_is_order_and_replay_independent(spark, tmp_path):
+def test_batches_in_any_order_and_replayed_give_the_same_table(spark, tmp_path):
     rows = _rows()
-    one = VersionedTable(spark, str(tmp_path / "one"), PANEL_SCHEMA)
-    one.merge(spark.createDataFrame(rows, PANEL_SCHEMA), "all", merge_latest)
-    two = VersionedTable(spark, str(tmp_path / "two"), PANEL_SCHEMA)
-    for i, batch in enumerate([rows[3:], rows[1:3], rows[:1]]):
-        two.merge(spark.createDataFrame(batch, PANEL_SCHEMA), f"b{i}", merge_latest)
-    # Replaying a batch id changes nothing.
-    version = two.version()
-    two.merge(spark.createDataFrame(rows[:1], PANEL_SCHEMA), "b2", merge_latest)
-    assert two.version() == version
-    a, b = one.read(), two.read()
+    write_batch(spark.createDataFrame(rows, PANEL_SCHEMA), str(tmp_path / "one"), "all")
+    for i, batch in enumerate([rows[3:], rows[1:3], rows[:1], rows[:1]]):
+        write_batch(spark.createDataFrame(batch, PANEL_SCHEMA), str(tmp_path / "two"), f"b{min(i, 2)}")
+    a, b = read_panel(spark, str(tmp_path / "one")), read_panel(spark, str(tmp_path / "two"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.filter(F.col("year") == 2001).first().source_file == "w2.xlsx"
+    assert read_batches(spark, str(tmp_path / "two"), PANEL_SCHEMA).count() == 4
 
 
-def test_partitioned_merge_rewrites_only_touched_years(spark, tmp_path):
-    rows = _rows()
-    table = VersionedTable(spark, str(tmp_path / "parts"), PANEL_SCHEMA, partition_col="year")
-    table.merge(spark.createDataFrame(rows[:1] + rows[3:], PANEL_SCHEMA), "first", merge_latest)
-    before = table._latest_commit()["parts"]
-    table.merge(spark.createDataFrame(rows[1:3], PANEL_SCHEMA), "second", merge_latest)
-    after = table._latest_commit()["parts"]
-    assert after["2002"] == before["2002"] and after["2001"] != before["2001"]
-    whole = VersionedTable(spark, str(tmp_path / "whole"), PANEL_SCHEMA)
-    whole.merge(spark.createDataFrame(rows, PANEL_SCHEMA), "all", merge_latest)
-    a, b = table.read(), whole.read()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_upsert_job_merges_into_an_existing_table(spark, sf_dir, tmp_path):
+    table = str(tmp_path / "panel")
+    raw = raw_panel(spark, sf_dir)
+    for name, part in (("late", "reported_at >= '2010-01-01'"), ("early", "reported_at < '2010-01-01'")):
+        raw.filter(part).write.parquet(str(tmp_path / name / "crop_panel.parquet"))
+        upsert_panel_revisions(spark, str(tmp_path / name), table, name)
+    got = upsert_panel_revisions(spark, str(tmp_path / "late"), table, "late")  # delivered again
+    want = current_panel(spark, sf_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_upsert_law_on_real_rows(spark, sf_dir, tmp_path):
-    from cropsentinel.plans.panel import typed_rows
-
-    rows = typed_rows(spark, sf_dir, collapse_repeats=True)
-    one = VersionedTable(spark, str(tmp_path / "single"), PANEL_SCHEMA, partition_col="year")
-    one.merge(rows, "all", merge_latest)
-    split = VersionedTable(spark, str(tmp_path / "split"), PANEL_SCHEMA, partition_col="year")
-    late, early = rows.filter(F.col("reported_at") >= "2010-01-01"), rows.filter(F.col("reported_at") < "2010-01-01")
-    split.merge(late, "late", merge_latest)  # newer releases first
-    split.merge(early, "early", merge_latest)
-    split.merge(late, "late", merge_latest)  # a replayed batch is skipped
-    a, b = one.read(), split.read()
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_rows_that_arrive_between_runs_are_merged(spark, sf_dir, tmp_path):
+    raw = raw_panel(spark, sf_dir)
+    folder, table = str(tmp_path / "data"), str(tmp_path / "panel")
+    raw.filter("sheet_row % 3 = 0").write.parquet(f"{folder}/crop_panel.parquet")
+    before = upsert_panel_revisions(spark, folder, table).count()
+    raw.filter("sheet_row % 3 != 0").write.mode("append").parquet(f"{folder}/crop_panel.parquet")
+    after = upsert_panel_revisions(spark, folder, table).count()
+    assert before < after == upsert_panel_revisions(spark, sf_dir, str(tmp_path / "whole")).count()
