@@ -19,6 +19,9 @@ aggregates at run time once their actual size is known.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -242,10 +245,8 @@ def full_features(clean: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ compact
 
 
-def _growth_or_null(col: str) -> F.Column:
-    """value / previous - 1: NULL for the first row and 0/0, +-inf after a zero."""
-    prev = F.lag(col).over(series_window())
-    cur = F.col(col)
+def growth(cur: F.Column, prev: F.Column) -> F.Column:
+    """value / previous - 1: NULL without a previous value and for 0/0, +-inf after a zero."""
     return (
         F.when(prev.isNull(), F.lit(None).cast("double"))
         .when((prev == 0) & (cur == 0), F.lit(None).cast("double"))
@@ -255,6 +256,12 @@ def _growth_or_null(col: str) -> F.Column:
     )
 
 
+def linear_warning_score(weights=COMPACT_SCORE_WEIGHTS) -> F.Column:
+    """The unbounded warning score; missing terms count as 0."""
+    terms = ("yield_anomaly", "yield_growth_rate", "rolling_yield_trend")
+    return reduce(add, [F.lit(float(w)) * F.coalesce(t, F.lit(0.0)) for w, t in zip(weights, terms)])
+
+
 def compact_prepare(panel: DataFrame) -> DataFrame:
     """Steps 1-2 of the compact profile: median-fill the measures, drop idle rows."""
     df = panel.select("region", "crop", "year", "area_ha", "production_kg", "yield_kg_ha")
@@ -266,8 +273,9 @@ def compact_prepare(panel: DataFrame) -> DataFrame:
 def compact_derive(prepared: DataFrame, weights=COMPACT_SCORE_WEIGHTS) -> DataFrame:
     """Steps 3-4: series and group features, and the linear warning score."""
     y = F.col("yield_kg_ha")
-    df = prepared.withColumn("yield_growth_rate", _growth_or_null("yield_kg_ha"))
-    df = df.withColumn("production_growth_rate", _growth_or_null("production_kg"))
+    previous = {c: F.lag(c).over(series_window()) for c in ("yield_kg_ha", "production_kg")}
+    df = prepared.withColumn("yield_growth_rate", growth(y, previous["yield_kg_ha"]))
+    df = df.withColumn("production_growth_rate", growth(F.col("production_kg"), previous["production_kg"]))
     df = df.withColumn("rolling_yield_trend", F.avg(y).over(trailing(3)))
     df = df.withColumn("yield_stability", F.stddev_samp(y).over(trailing(3)))
     eff = safe_div(F.col("production_kg"), F.col("area_ha"))
@@ -277,13 +285,7 @@ def compact_derive(prepared: DataFrame, weights=COMPACT_SCORE_WEIGHTS) -> DataFr
     df = df.withColumn(
         "yield_anomaly", safe_div(y - F.col("regional_avg_yield"), F.col("_region_sd"))
     )
-    wa, wg, wr = (F.lit(float(w)) for w in weights)
-    score = (
-        wa * F.coalesce("yield_anomaly", F.lit(0.0))
-        + wg * F.coalesce("yield_growth_rate", F.lit(0.0))
-        + wr * F.coalesce("rolling_yield_trend", F.lit(0.0))
-    )
-    return df.withColumn("early_warning_score", score).drop("_region_sd", "yield_kg_ha")
+    return df.withColumn("early_warning_score", linear_warning_score(weights)).drop("_region_sd", "yield_kg_ha")
 
 
 def compact_finish(derived: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cropsentinel.functions.numeric import finite_or_null
 
 BUCKETS = 4096
+GROUP_BUCKETS = 256
 
 # Half-width of the sketch bracket around each target probability.
 _SKETCH_ACCURACY = 10000
@@ -132,3 +134,57 @@ def exact_quantiles(
 def exact_medians(df: DataFrame, cols: Sequence[str], finite_only: bool = True) -> dict[str, float | None]:
     """Exact median (mean of the two middle values) of each column."""
     return {c: v[0] for c, v in exact_quantiles(df, cols, [0.5], finite_only).items()}
+
+
+def medians_by_group(values: DataFrame, keys: Sequence[str], value: str = "value") -> dict[tuple, float]:
+    """Exact median of the non-NULL, finite ``value`` of each group of ``keys``.
+
+    For few groups, such as years: the driver keeps one bracket for each and
+    narrows it by counts in :data:`GROUP_BUCKETS` buckets.
+    """
+    keys = list(keys)
+    spark = values.sparkSession
+    v = F.col("_v")
+    vals = values.select(*keys, finite_or_null(value).cast("double").alias("_v")).filter(v.isNotNull()).persist()
+    try:
+        edges = [0.5 - _HALF_WIDTH, 0.5 + _HALF_WIDTH]
+        sketch = vals.groupBy(*keys).agg(
+            F.count("_v").alias("n"), F.min("_v").alias("least"), F.max("_v").alias("most"),
+            F.percentile_approx("_v", edges, _SKETCH_ACCURACY).alias("q"),
+        ).collect()
+        groups = {tuple(row[k] for k in keys): row for row in sketch}
+        left, result = {key: tuple(row.q) for key, row in groups.items()}, {}
+        schema = T.StructType([vals.schema[k] for k in keys] + [T.StructField(c, T.DoubleType()) for c in ("_lo", "_hi")])
+        while left:
+            brackets = spark.createDataFrame([(*key, *ends) for key, ends in left.items()], schema)
+            # Halves keep the width finite; a bracket without width has one bucket.
+            lo, hi = F.col("_lo") / 2, F.col("_hi") / 2
+            share = F.coalesce((v / 2 - lo) / F.nullif(hi - lo, F.lit(0.0)), F.lit(0.0))
+            bucket = F.when(v < F.col("_lo"), -1).otherwise(
+                F.least(F.floor(share * GROUP_BUCKETS), F.lit(GROUP_BUCKETS - 1))
+            )
+            counts = vals.join(F.broadcast(brackets), keys).filter(v <= F.col("_hi")).groupBy(
+                *keys, bucket.cast("int").alias("k")
+            ).agg(F.count("_v").alias("n"), F.min("_v").alias("least"), F.max("_v").alias("most"))
+            buckets: dict[tuple, list] = {key: [] for key in left}
+            for row in sorted(counts.collect(), key=lambda row: row.k):
+                buckets[tuple(row[k] for k in keys)].append(row)
+            narrower = {}
+            for key, rows in buckets.items():
+                n, upto, middle = groups[key].n, 0, []
+                for row in rows:
+                    # The bucket holds the ranks from upto on; the median lies between these two ranks.
+                    middle += [row] * sum(upto <= r < upto + row.n for r in ((n - 1) // 2, n // 2))
+                    upto += row.n
+                if len(middle) < 2 or middle[0].k < 0:
+                    narrower[key] = groups[key].least, groups[key].most  # the sketch missed
+                elif middle[0].k != middle[1].k:
+                    result[key] = (middle[0].most + middle[1].least) / 2
+                elif middle[0].least == middle[0].most:
+                    result[key] = middle[0].least
+                else:
+                    narrower[key] = middle[0].least, middle[0].most
+            left = narrower
+    finally:
+        vals.unpersist()
+    return result

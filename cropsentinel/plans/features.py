@@ -134,7 +134,12 @@ def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The compact labeled table and its category dictionary, both materialized."""
-    prepared = materialize(feat.compact_prepare(current_panel(spark, data_dir)))
+    return compact_from_panel(current_panel(spark, data_dir))
+
+
+def compact_from_panel(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The compact table and dictionary of any panel with one row per region, crop and year."""
+    prepared = materialize(feat.compact_prepare(panel))
     dictionary = materialize(build_dictionary(prepared))
     derived = materialize(feat.compact_derive(prepared))
     return materialize(feat.compact_finish(derived, dictionary)), dictionary
