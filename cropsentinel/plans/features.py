@@ -132,11 +132,22 @@ def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def compact_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The compact labeled table and its category dictionary, both materialized."""
+def compact_table(spark: SparkSession, data_dir: str, saved: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The compact labeled table and its category dictionary, both materialized.
+
+    ``saved`` names a folder in which an earlier job left both; they are then
+    read instead of built from the panel.
+    """
+    if saved:
+        return spark.read.parquet(f"{saved}/labeled"), spark.read.parquet(f"{saved}/dictionary")
     return compact_from_panel(current_panel(spark, data_dir))
 
 
+def panel_dictionary(panel: DataFrame) -> DataFrame:
+    """The category dictionary that the compact table of ``panel`` has."""
+    return build_dictionary(feat.compact_prepare(panel))
+
+
 def compact_from_panel(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The compact table and dictionary of any panel with one row per region, crop and year."""
     prepared = materialize(feat.compact_prepare(panel))

@@ -10,10 +10,15 @@ from pyspark.sql.types import NumericType
 
 from cropsentinel.functions.labels import CATEGORY_CUTS, RISK_NAMES, risk_category, risk_label
 from cropsentinel.functions.numeric import safe_div
-from cropsentinel.operators.features import COMPACT_FEATURES, group_stats, series_window
+from cropsentinel.operators.features import COMPACT_FEATURES, FULL_FEATURES, group_stats, series_window
 from cropsentinel.operators.ordering import rank_within, seeded_hash, top_k
 from cropsentinel.operators.quantiles import exact_quantiles
-from cropsentinel.plans.features import build_full_feature_table, compact_history, full_warning_score
+from cropsentinel.plans.features import (
+    build_full_feature_table,
+    compact_history,
+    full_labeled_table,
+    full_warning_score,
+)
 from cropsentinel.plans.panel import current_panel, raw_panel
 from cropsentinel.session import materialize
 from cropsentinel.sources.panel import PANEL_COLUMNS
@@ -76,6 +81,20 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(table, [f.name for f in table.schema if isinstance(f.dataType, NumericType)])
 
 
+def describe_feature_table(
+    spark: SparkSession, data_dir: str, table: DataFrame | None = None, columns: Sequence[str] = FULL_FEATURES
+) -> DataFrame:
+    """Mean, deviation and range of each feature, to two decimals, to spot broken features before training.
+
+    Without a ``table`` that of the full profile is built.
+    """
+    table = full_labeled_table(spark, data_dir) if table is None else table
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    values = table.selectExpr(f"stack({len(columns)}, {pairs}) AS (feature, value)")
+    stats = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return values.groupBy("feature").agg(*[F.round(f("value"), 2).alias(name) for name, f in stats.items()])
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-NULL and NULL counts of every raw panel column, in table order."""
     raw = raw_panel(spark, data_dir)

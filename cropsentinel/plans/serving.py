@@ -195,12 +195,17 @@ def answer_requests(reqs: DataFrame, history: DataFrame, dictionary: DataFrame,
     return answers, rejected
 
 
-def serve_risk_requests(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+def serve_risk_requests(
+    spark: SparkSession, data_dir: str, models_path: str | None = None, saved: str | None = None
+) -> DataFrame:
     """Answer every logged request with both models; write answers and quarantine.
 
-    ``models_path`` names a node table that training saved, to use instead of the given one.
+    ``models_path`` names a node table that training saved, to use instead of the
+    given one.  ``saved`` names the folder of a whole training run: its labeled
+    table, dictionary and models are then read, and nothing is rebuilt.
     """
-    history, dictionary = compact_table(spark, data_dir)
+    history, dictionary = compact_table(spark, data_dir, saved)
+    models_path = models_path or (f"{saved}/model_nodes" if saved else None)
     answers, rejected = answer_requests(
         requests(spark, data_dir), history, dictionary, stored_models(spark, data_dir, models_path=models_path)
     )
