@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cropsentinel.session import materialize, ship_package, table_path
 
 #: Characters of text that are aligned at once; a longer text makes a block of its own.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_500_000
 
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Spaces at which a text can't be cut blindly.
