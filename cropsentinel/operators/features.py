@@ -191,7 +191,9 @@ def full_efficiency(df: DataFrame) -> DataFrame:
         "production_area_ratio", safe_div(p, a * F.col("regional_avg_yield"), default=0.0)
     )
     df = group_stats(df, ["region"], _region_eff=F.avg("area_efficiency"))
-    df = group_stats(df, ["year"], _year_total=F.sum(p))
+    # One row per calendar year: small enough to send to every row, whose number per year isn't.
+    totals = df.groupBy("year").agg(F.sum(p).alias("_year_total"))
+    df = df.join(F.broadcast(totals), "year", "left")
     df = group_stats(df, ["region", "year"], _region_year_total=F.sum(p))
     return (
         df.withColumn(
@@ -237,9 +239,14 @@ def bounded_warning_score(df: DataFrame, weights=FULL_SCORE_WEIGHTS) -> DataFram
     return df.withColumn("early_warning_score", score).drop(*drop)
 
 
+def full_measures(clean: DataFrame) -> DataFrame:
+    """All full-profile features but codes and the warning score, for every cleaned row."""
+    return full_efficiency(full_windows(full_baselines(clean)))
+
+
 def full_features(clean: DataFrame) -> DataFrame:
     """All full-profile features (without codes) for every cleaned row."""
-    return bounded_warning_score(full_efficiency(full_windows(full_baselines(clean))))
+    return bounded_warning_score(full_measures(clean))
 
 
 # ------------------------------------------------------------ compact

@@ -98,7 +98,8 @@ def efficiency_and_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_features_table(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Every full-profile feature of every cleaned row (before coding), materialized."""
     clean = cleaned(spark, data_dir) if clean is None else clean
-    return materialize(feat.full_features(clean))
+    # The score reads its terms twice: for their extremes, then for itself.
+    return materialize(feat.bounded_warning_score(materialize(feat.full_measures(clean))))
 
 
 def full_warning_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,12 @@ from cropsentinel.functions.numeric import finite_or_null
 from cropsentinel.operators.features import COMPACT_FEATURES, COMPACT_MEASURES
 from cropsentinel.operators.impute import attach_one_row, column_medians
 from cropsentinel.operators.lookup import fallback_donors, nearest_year
+from cropsentinel.operators.neighbours import neighbours
 from cropsentinel.operators.trees import score_wide
 from cropsentinel.plans.features import compact_table
 from cropsentinel.plans.models import stored_models
 from cropsentinel.session import job_dir, materialize, table_path
+from cropsentinel.sources.boundaries import read_outlines
 from cropsentinel.sources.requests import (
     SCENARIO_INPUTS,
     clean_requests,
@@ -91,12 +93,13 @@ def classify(reqs: DataFrame, dictionary: DataFrame) -> DataFrame:
     return coded.withColumn("reject_reason", reason)
 
 
-def donor_inputs(keys: DataFrame, history: DataFrame) -> DataFrame:
+def donor_inputs(keys: DataFrame, history: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Model inputs per distinct request key: donor features, NULL or non-finite values filled.
 
+    The donors are those of the fallback lookup unless others are given.
     Output: region, crop, year, match_tier and the 12 non-key features.
     """
-    donors = fallback_donors(keys, history)
+    donors = fallback_donors(keys, history) if donors is None else donors
     features = history.select(
         F.col("region").alias("donor_region"),
         F.col("crop").alias("donor_crop"),
@@ -237,6 +240,38 @@ def request_outcomes_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def answer_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests about crops their region never grew from neighbouring regions that grow them.
+
+    The donor is the neighbours' row of the crop with the nearest year (ties: the
+    earlier year, then the first region).  Without one, another crop of the own
+    region stands in, as in the usual lookup.
+    """
+    history, dictionary = compact_table(spark, data_dir)
+    classified = materialize(classify(requests(spark, data_dir), dictionary))
+    accepted = classified.filter(F.col("reject_reason").isNull())
+    key = ["region", "crop", "year"]
+    keys = materialize(accepted.select(*key, "region_code", "crop_code").distinct())
+    own = materialize(fallback_donors(keys, history).filter(F.col("match_tier") == "region"))
+    borders = neighbours(read_outlines(spark, table_path(data_dir, "region_outlines")))
+    growers = history.select(F.col("region").alias("neighbour"), "crop", F.col("year").alias("_year"))
+    distance = F.struct(F.abs(F.col("_year") - F.col("year")), F.col("_year").alias("year"), F.col("neighbour").alias("region"))
+    near = own.select(*key).join(borders, "region").join(growers, ["neighbour", "crop"]).groupBy(*key).agg(F.min(distance).alias("_near"))
+    found = F.col("_near").isNotNull()
+    donors = materialize(own.join(near, key, "left").select(
+        *key,
+        F.when(found, "neighbour").otherwise(F.col("match_tier")).alias("match_tier"),
+        F.when(found, F.col("_near.region")).otherwise(F.col("donor_region")).alias("donor_region"),
+        F.when(found, F.col("crop")).otherwise(F.col("donor_crop")).alias("donor_crop"),
+        F.when(found, F.col("_near.year")).otherwise(F.col("donor_year")).alias("donor_year"),
+    ))
+    inputs = keys.join(donor_inputs(keys, history, donors), key)
+    scored = _answer(inputs, stored_models(spark, data_dir), key)
+    return accepted.select("request_id", *key).join(donors, key).join(scored, key).select(
+        "request_id", *key, "match_tier", "donor_region", "donor_crop", "donor_year", "boosted_risk", "forest_risk", "risk_category"
+    )
+
+
 # ----------------------------------------------------------------- grids
 
 
@@ -255,10 +290,14 @@ def request_grid(spark: SparkSession, data_dir: str, years: Sequence[int] = (202
     return grid_cells(spark, history, years)
 
 
-def risk_grid(spark: SparkSession, data_dir: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    """Both models' predictions for every grid cell, materialized."""
+def risk_grid(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = (2023,), region: str | None = None
+) -> DataFrame:
+    """Both models' predictions for every grid cell, or those of one region, materialized."""
     history, dictionary = compact_table(spark, data_dir)
     cells = grid_cells(spark, history, years)
+    if region is not None:
+        cells = cells.filter(F.col("region") == region)
     filled, _ = autofill(cells, history, dictionary)
     scored = _answer(filled, stored_models(spark, data_dir), ["region", "crop", "year"])
     return materialize(
