@@ -70,8 +70,10 @@ class MergeAutomaton:
                 self.tails[token] = ((token, always), *((t, min(x, step - 1)) for t, x in self.tails[right]))
                 self.heads[token] = ((token, always), *((h, min(x, step)) for h, x in self.heads[left]))
         self.ids = {token: vocabulary[token] for token in self.tails if token in vocabulary}
-        self.longest = max(map(len, self.ids), default=0)
-        self.arcs: dict[tuple[str, str], bool] = {}
+        #: Whether an arc leads from one token to another, for pairs seen so far.
+        self.arcs: dict[str, dict[str, bool]] = {}
+        self.known_arcs = 0
+        self._index_beginnings()
 
     def _has_arc(self, last: str, following: str) -> bool:
         removed = self.removed
@@ -82,15 +84,37 @@ class MergeAutomaton:
                     return False
         return True
 
-    def follows(self, last: str, following: str) -> bool:
-        """Whether the automaton has an arc ``following`` after ``last``."""
-        key = last, following
-        found = self.arcs.get(key)
-        if found is None:
-            if len(self.arcs) >= 1_000_000:
-                self.arcs.clear()
-            found = self.arcs[key] = self._has_arc(last, following)
-        return found
+    def forget_arcs(self, kept: int = 1_000_000) -> None:
+        """Start anew with the arcs seen if they are more than ``kept``."""
+        if self.known_arcs > kept:
+            self.arcs.clear()
+            self.known_arcs = 0
+
+    def _index_beginnings(self) -> None:
+        """For each token its length and the next shorter token it begins with; for two letters the longest token."""
+        ids, close = self.ids, self.word_end
+        self.shorter: dict[str, tuple[int, str | None]] = {}
+        self.reach: dict[str, int] = {}
+        for token in ids:
+            text = token.removesuffix(close) if close else token
+            known = next((text[:n] for n in range(len(text) - 1, 0, -1) if text[:n] in ids), None)
+            self.shorter[token] = len(text), known
+            self.reach[text[:2]] = max(self.reach.get(text[:2], 0), len(text))
+
+    def _longest(self, word: str, place: int) -> str | None:
+        """The longest token at a place; only the end of the word may take one that closes it."""
+        end, ids = place + self.reach.get(word[place:place + 2], 1), self.ids
+        if end >= len(word):
+            token = word[place:] + self.word_end
+            if token in ids:
+                return token
+            end = len(word) - 1
+        while end > place:
+            token = word[place:end]
+            if token in ids:
+                return token
+            end -= 1
+        return None
 
     def encode(self, word: str) -> list[str]:
         """The tokens of a word given in :func:`byte_characters`.
@@ -98,27 +122,41 @@ class MergeAutomaton:
         Longer tokens are tried first.  A place from which no arc leads on is
         never entered again, because it has only one path from the front.
         """
-        size, ids, follows, longest, close = len(word), self.ids, self.follows, self.longest, self.word_end
-        if word + close in ids:
-            return [word + close]
+        if word + self.word_end in self.ids:
+            return [word + self.word_end]
+        size, shorter, arcs = len(word), self.shorter, self.arcs
         tokens: list[str] = []
         starts: list[int] = []
         blind: set[int] = set()
-        place, end = 0, min(size, longest)
+        place, token = 0, self._longest(word, 0) if word else None
+        known: dict[str, bool] = {}  # arcs from the last token, once there is one
         while place < size:
-            while end > place:
-                token = word[place:end] if end < size else word[place:] + close
-                if token in ids and end not in blind and (not place or follows(tokens[-1], token)):
-                    break
-                end -= 1
-            if end > place:
+            while token is not None:
+                length, next_token = shorter[token]
+                if place + length not in blind:
+                    if not place:
+                        break
+                    arc = known.get(token)
+                    if arc is None:
+                        arc = known[token] = self._has_arc(tokens[-1], token)
+                        self.known_arcs += 1
+                    if arc:
+                        break
+                token = next_token
+            if token is not None:
                 tokens.append(token)
                 starts.append(place)
-                place, end = end, min(size, end + longest)
+                place += length
+                if place < size:
+                    token = self._longest(word, place)
             else:
                 blind.add(place)
-                tokens.pop()
-                place, end = starts.pop(), place - 1
+                token = shorter[tokens.pop()][1]
+                place = starts.pop()
+            if tokens:
+                known = arcs.get(tokens[-1])
+                if known is None:
+                    known = arcs[tokens[-1]] = {}
         return tokens
 
 
@@ -140,20 +178,34 @@ class WordTokenizer(dict):
 
     def __missing__(self, stretch: str) -> tuple[bytes, str]:
         found = self.older.pop(stretch, None)
-        if found is not None:
-            self[stretch] = found
-            return found
-        if stretch.isascii() and stretch.isprintable():
+        if found is None:
+            found = self._encode_stretch(stretch)
+        self[stretch] = found
+        return found
+
+    def _encode_stretch(self, stretch: str) -> tuple[bytes, str]:
+        if stretch[0] == "\n":  # a single word in byte characters; white space marks it, as stretches have none
+            tokens = self.automaton.encode(stretch[1:])
+        elif stretch.isascii() and stretch.isprintable():
             text = stretch.lower()
-            words = [text] if text.isalpha() else self.pattern.findall(text)
+            if not text.isalpha() or text != stretch:
+                words = [text] if text.isalpha() else self.pattern.findall(text)
+                return self._joined([self[w if w.isalpha() else "\n" + w] for w in words])
+            tokens = self.automaton.encode(text)
         else:
             # Lower case goes letter by letter, so a final sigma is like any other.
             text = unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
-            words = [w.encode().decode("latin-1").translate(self.letters) for w in self.split(text)]
-        tokens = [token for word in words for token in self.automaton.encode(word)]
+            return self._joined(
+                [self["\n" + w.encode().decode("latin-1").translate(self.letters)] for w in self.split(text)]
+            )
         codes = self.codes
-        found = self[stretch] = b"".join([codes[t] for t in tokens]), " ".join(tokens)
-        return found
+        return b"".join([codes[t] for t in tokens]), " ".join(tokens)
+
+    @staticmethod
+    def _joined(words: list[tuple[bytes, str]]) -> tuple[bytes, str]:
+        if len(words) == 1:
+            return words[0]
+        return b"".join([ids for ids, _ in words]), " ".join([labels for _, labels in words])
 
     def split(self, text: str) -> list[str]:
         """The words of a text; characters without a category are no letters yet."""
@@ -164,6 +216,7 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids of a text as 32-bit integers, and their labels joined by a space."""
+        self.automaton.forget_arcs()
         if len(self) > KEPT_WORDS:
             self.older = dict(self)
             self.clear()
