@@ -43,3 +43,13 @@ def test_hourly_windows_are_published_once_when_final(spark, tmp_path):
     deliver([(6, at(4, 40), at(4, 41), "B"), (7, at(9, 0), at(9, 0), "A")])
     assert run(log_ended=False) == [(1, "A", 2), (4, "B", 2)]
     assert run() == [(1, "A", 2), (4, "B", 2), (9, "A", 1)]
+
+
+def test_streamed_answers_equal_the_batch_and_restart_repeats_none(spark, sf_dir, tmp_path):
+    from cropsentinel.plans import serving
+
+    batch = serving.serve_risk_requests(spark, sf_dir)
+    for _ in range(2):  # the second run resumes from the checkpoint
+        got = jobs.stream_risk_requests(spark, sf_dir, workdir=str(tmp_path / "answers"))
+        assert got.count() == batch.count() > 0
+        assert got.exceptAll(batch).count() == 0
