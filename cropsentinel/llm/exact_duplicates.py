@@ -76,17 +76,26 @@ def document_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return F.coalesce(F.col(id_col), made.cast(docs.schema[id_col].dataType))
 
 
+def free_names(docs: DataFrame, *wished: str) -> list[str]:
+    """Names for helper columns that no column of ``docs`` has, whatever the case of its letters."""
+    taken, end = {c.lower() for c in docs.columns}, "_"
+    while any(w + end in taken for w in wished):
+        end += "_"
+    return [w + end for w in wished]
+
+
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each text: a row of the largest id that has it."""
+    own, digest, kept = free_names(docs, "own", "digest", "kept")
     groups = duplicate_groups(docs, id_col, text_col)
     marked = materialize(
-        groups.groupBy(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"))
-        .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-        .filter("not _kept or _rows > 1")
+        groups.groupBy(F.col("doc_id").alias(own), F.unhex("text_sha256").alias(digest))
+        .agg(F.max("kept").alias(kept), F.count(F.lit(1)).alias("rows"))
+        .filter(~F.col(kept) | (F.col("rows") > 1)).drop("rows")
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_digest(text_col) == F.col("_digest"))
+    same = F.col(id_col).eqNullSafe(F.col(own)) & (text_digest(text_col) == F.col(digest))
     # Only rows that are repeated as a whole have to be brought together.
-    repeated = docs.join(marked.filter("_kept"), same).dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    repeated = docs.join(marked.filter(kept), same).dropDuplicates([own, digest]).select(docs.columns)
     return docs.join(marked, same, "left_anti").unionByName(repeated)
 
 

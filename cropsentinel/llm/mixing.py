@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropsentinel.llm.exact_duplicates import document_key
+from cropsentinel.llm.exact_duplicates import document_key, free_names
 from cropsentinel.operators.ordering import rank_within
 from cropsentinel.session import materialize, table_path
 
@@ -199,10 +199,11 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     Documents are taken whole; one that the mix takes more than once is repeated.
     """
-    keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
-    taken = whole_documents(materialize(deal_words(keyed, "_key", text_col, source_col, **options)))
-    taken = taken.select(F.col("doc_id").alias("_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
-    return keyed.join(taken, F.col("_key") == F.col("_id")).withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    key, own, copies, copy = free_names(docs, "key", "own", "copies", "copy")
+    keyed = docs.withColumn(key, document_key(docs, id_col, text_col))
+    taken = whole_documents(materialize(deal_words(keyed, key, text_col, source_col, **options)))
+    taken = taken.select(F.col("doc_id").alias(own), F.sequence(F.lit(1).cast("long"), "copies").alias(copies))
+    return keyed.join(taken, F.col(key) == F.col(own)).withColumn(copy, F.explode(copies)).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
