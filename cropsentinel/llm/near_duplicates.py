@@ -15,8 +15,13 @@ comparing all pairs of a large group:
 1. Under each key every document is compared with one centre, the document
    that shares keys with the most others.  This ties copies of a common
    original together at a cost that grows with their number.
-2. Where a key still holds documents of different components, those outside
-   its main component are compared with the others, in blocks of bounded size.
+2. Documents that share a key also share its centre.  Where those around a
+   centre still belong to different components, the ones outside the main
+   component are compared with the others.  Few centres cover all keys of a
+   family of similar texts, so its texts are sent a few times, not once a key.
+
+Blocks are bounded by documents and by the size of their sets, so that one
+task holds a bounded amount however large a family or its texts are.
 
 Documents with equal sets are one candidate.  A text is lower-cased in A-Z and
 split at ASCII white space; a text with fewer words is a sequence of its own.  Documents
@@ -37,7 +42,7 @@ from pyspark.sql import functions as F
 
 from cropsentinel.llm.batches import map_columns
 from cropsentinel.llm.components import connected_components
-from cropsentinel.llm.exact_duplicates import document_key
+from cropsentinel.llm.exact_duplicates import document_key, free_names
 from cropsentinel.session import materialize, table_path
 
 CHUNKS, CHUNK = 12, 6
@@ -45,10 +50,12 @@ CHUNKS, CHUNK = 12, 6
 SIMILAR = 80
 #: Words in a sequence.
 WORDS = 2
-#: Documents on one side of a block that is compared at once.
-BLOCK = 256
+#: Documents, and sequences in all, on one side of a block that is compared at once.
+BLOCK, BLOCK_SEQUENCES = 1024, 500_000
+#: Texts that are turned into sets at once.
+SLICE = 100
 #: Hashed words that a task keeps before it starts its memory anew.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(23)
 _FACTORS = _RANDOM.integers(0, 2**63, CHUNKS * CHUNK, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,7 +120,7 @@ def sketch_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
         return sketch
 
-    return map_columns(docs, start, "doc_id long, n_shingles long, form binary, keys array<long>")
+    return map_columns(docs, start, "doc_id long, n_shingles long, form binary, keys array<long>", rows=SLICE)
 
 
 def shared_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -158,15 +165,18 @@ def confirm_blocks(requests: DataFrame, texts: DataFrame, similar: int = SIMILAR
                 union = sizes[0][:, None] + sizes[1][None] - both
                 parts = [np.array([x[1] for x in side]) for side in sides]
                 i, j = np.nonzero((100 * both >= similar * union) & (parts[0][:, None] != parts[1][None]))
-                first = {(int(a), int(parts[1][b])): int(b) for a, b in zip(i[::-1], j[::-1])}
-                links.extend((sides[0][a][0], sides[1][b][0]) for (a, _), b in first.items())
+                _, place = np.unique(parts[1], return_inverse=True)
+                _, first = np.unique(i * len(place) + place[j], return_index=True)
+                links.extend((sides[0][a][0], sides[1][b][0]) for a, b in zip(i[first], j[first]))
 
         for batch in batches:
-            for own, side, doc, component, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != block:
-                    close()
-                    block, sides = own, ([], [])
-                sides[side].append((doc, component, shingler.shingles(text)))
+            for start in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(start, SLICE)
+                for own, side, doc, component, text in zip(*(c.to_pylist() for c in rows.columns)):
+                    if own != block:
+                        close()
+                        block, sides = own, ([], [])
+                    sides[side].append((doc, component, shingler.shingles(text)))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ([], []))], ["a", "b"])
             links.clear()
         close()
@@ -175,50 +185,56 @@ def confirm_blocks(requests: DataFrame, texts: DataFrame, similar: int = SIMILAR
     return ordered.mapInArrow(compare, "a long, b long")
 
 
-def _share(doc: str, number) -> F.Column:
-    """Which of the equal parts of ``number`` documents, each of about BLOCK, a document is in."""
-    return F.pmod(F.xxhash64(F.lit("part"), doc), F.ceil(number / BLOCK))
+def _parts(number: str, sequences: str) -> F.Column:
+    """Into how many parts documents are dealt, so that each is about a block's side at most."""
+    return F.ceil(F.col(number) / BLOCK + F.col(sequences) / BLOCK_SEQUENCES)
+
 
+def _part(parts: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.lit("part"), "doc"), F.col(parts))
 
-def star_requests(members: DataFrame) -> DataFrame:
-    """Blocks that compare each document with the centres of its keys."""
-    pairs = members.filter("doc != centre").groupBy("centre", "doc").agg(F.count(F.lit(1)).alias("keys"))
-    number = pairs.groupBy(F.col("centre").alias("own")).agg(F.count(F.lit(1)).alias("number"))
+
+def star_requests(around: DataFrame) -> DataFrame:
+    """Blocks that compare each document with its centres; ``around`` has centre, doc and n_shingles."""
+    sizes = around.groupBy(F.col("centre").alias("own")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("sequences")
+    ).select("own", _parts("n", "sequences").alias("parts"))
+    placed = around.join(sizes, F.col("centre") == F.col("own"))
     block = lambda part: F.unhex(F.md5(F.concat_ws(":", "centre", part)))
-    placed = pairs.join(number, F.col("centre") == F.col("own")).withColumn("part", _share("doc", F.col("number")))
-    return placed.select(block("part").alias("block"), F.lit(1).alias("side"), "doc", F.col("doc").alias("component")).unionByName(
-        placed.select(block("part").alias("block"), F.lit(0).alias("side"), F.col("centre").alias("doc"),
-                      F.col("centre").alias("component")).distinct()
+    centres = sizes.select(F.col("own").alias("centre"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return placed.select(block(_part("parts")).alias("block"), F.lit(1).alias("side"), "doc", F.col("doc").alias("component")).unionByName(
+        centres.select(block("part").alias("block"), F.lit(0).alias("side"), F.col("centre").alias("doc"), F.col("centre").alias("component"))
     )
 
 
-def rest_requests(members: DataFrame) -> DataFrame:
-    """Blocks that compare, under each key, what lies outside its main component with everything else.
+def rest_requests(around: DataFrame) -> DataFrame:
+    """Blocks that compare, around each centre, what lies outside the main component with everything else.
 
-    ``members`` has key, doc, centre and component.  The centre has met all
-    others already.  Keys that hold the same documents are compared once.
+    ``around`` has centre, doc, n_shingles and component.  The centre itself
+    has met all others already.  Centres of the same documents count once.
     """
-    rest = members.filter("doc != centre")
-    parts = rest.groupBy("key", "component").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("mark")
+    parts = around.groupBy("centre", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("sequences"),
+        F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("mark"),
     )
-    keys = parts.groupBy("key").agg(
-        F.sum("n").alias("right"), F.sum("mark").alias("mark"), F.count(F.lit(1)).alias("components"),
-        F.max(F.struct("n", "component")).alias("main"),
+    centres = parts.groupBy("centre").agg(
+        F.sum("n").alias("n"), F.sum("sequences").alias("sequences"), F.sum("mark").alias("mark"),
+        F.max(F.struct("n", "sequences", "component")).alias("main"), F.count(F.lit(1)).alias("components"),
     ).filter("components > 1")
-    once = keys.groupBy("right", "mark", "main").agg(F.min("key").alias("own")).select(
-        "own", "right", (F.col("right") - F.col("main.n")).alias("left"), F.col("main.component").alias("main")
-    )
-    placed = rest.join(once, F.col("key") == F.col("own"))
-    blocks = lambda number: F.sequence(F.lit(0).cast("long"), F.ceil(F.col(number) / BLOCK) - 1)
+    once = centres.groupBy("n", "sequences", "mark", "main").agg(F.min("centre").alias("own")).select(
+        "own", F.col("main.component").alias("main"), _parts("n", "sequences").alias("right"),
+        (F.col("n") - F.col("main.n")).alias("left_n"), (F.col("sequences") - F.col("main.sequences")).alias("left_sequences"),
+    ).withColumn("left", _parts("left_n", "left_sequences"))
+    placed = around.join(once, F.col("centre") == F.col("own"))
+    blocks = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
     left = placed.filter("component != main").select(
-        "key", "doc", "component", F.lit(0).alias("side"), _share("doc", F.col("left")).alias("i"), F.explode(blocks("right")).alias("j")
+        "centre", "doc", "component", F.lit(0).alias("side"), _part("left").alias("i"), blocks("right").alias("j")
     )
     right = placed.select(
-        "key", "doc", "component", F.lit(1).alias("side"), F.explode(blocks("left")).alias("i"), _share("doc", F.col("right")).alias("j")
+        "centre", "doc", "component", F.lit(1).alias("side"), blocks("left").alias("i"), _part("right").alias("j")
     )
     return left.unionByName(right).select(
-        F.unhex(F.md5(F.concat_ws(":", "key", "i", "j"))).alias("block"), "side", "doc", "component"
+        F.unhex(F.md5(F.concat_ws(":", "centre", "i", "j"))).alias("block"), "side", "doc", "component"
     )
 
 
@@ -229,23 +245,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = materialize(sketch_documents(texts, words))
     forms = sketches.filter("form is not null").groupBy(F.col("form").alias("own")).agg(F.min("doc_id").alias("doc"))
     first = sketches.join(forms, F.col("doc_id") == F.col("doc"), "left_semi")
-    keyed = first.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
+    keyed = first.select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("keys").alias("key"))
 
     # Keys that several sets share, and how many each set shares them with.
     sizes = keyed.groupBy(F.col("key").alias("own")).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = materialize(keyed.join(sizes, F.col("key") == F.col("own")).select("key", "doc", "size"))
+    shared = materialize(keyed.join(sizes, F.col("key") == F.col("own")).select("key", "doc", "n_shingles", "size"))
     reach = shared.groupBy(F.col("doc").alias("own")).agg(F.sum("size").alias("reach"))
     ranked = shared.join(reach, F.col("doc") == F.col("own")).select("key", "doc", "reach")
     centres = ranked.groupBy(F.col("key").alias("own")).agg(F.max(F.struct("reach", -F.col("doc"))).alias("best"))
-    members = materialize(
-        shared.join(centres, F.col("key") == F.col("own")).select("key", "doc", (-F.col("best.col2")).alias("centre"))
+    around = materialize(
+        shared.join(centres, F.col("key") == F.col("own")).select((-F.col("best.col2")).alias("centre"), "doc", "n_shingles")
+        .filter("doc != centre").distinct()
     )
-    asked = members.select("doc").distinct()
+    asked = around.select("doc").union(around.select("centre")).distinct()
     involved = materialize(texts.join(asked, F.col("doc_id") == F.col("doc"), "left_semi").dropDuplicates(["doc_id"]))
 
-    stars = connected_components(confirm_blocks(star_requests(members), involved, similar, words))
-    placed = members.join(stars, F.col("doc") == F.col("node"), "left").select(
-        "key", "doc", "centre", F.coalesce("component", "doc").alias("component")
+    stars = connected_components(confirm_blocks(star_requests(around), involved, similar, words))
+    placed = around.join(stars, F.col("doc") == F.col("node"), "left").select(
+        "centre", "doc", "n_shingles", F.coalesce("component", "doc").alias("component")
     )
     more = confirm_blocks(rest_requests(materialize(placed)), involved, similar, words)
     centre_links = stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -264,9 +281,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Documents without an id come after all others.
     """
-    keyed = docs.withColumn("_key", document_key(docs, id_col, text_col))
-    dropped = near_duplicate_groups(keyed, "_key", text_col, similar, words).filter("not kept").select(F.col("doc_id").alias("_copy"))
-    return keyed.join(dropped.distinct(), F.col("_key") == F.col("_copy"), "left_anti").drop("_key")
+    key, copy = free_names(docs, "key", "copy")
+    keyed = docs.withColumn(key, document_key(docs, id_col, text_col))
+    dropped = near_duplicate_groups(keyed, key, text_col, similar, words).filter("not kept").select(F.col("doc_id").alias(copy))
+    return keyed.join(dropped.distinct(), F.col(key) == F.col(copy), "left_anti").drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

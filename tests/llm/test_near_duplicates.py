@@ -60,6 +60,28 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in near.drop_near_copies(docs).collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_requests_grow_with_a_family_that_does_not_link(spark):
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    asked = []
+    for size in (200, 400):
+        around = spark.createDataFrame([(c, d, 200, d) for c in range(3) for d in range(3, size)],
+                                       "centre long, doc long, n_shingles long, component long")
+        asked.append(near.rest_requests(around).count())
+    assert asked[1] < 2.2 * asked[0]
+    texts = [(i, " ".join(edited(rng, original, 0.12))) for i in range(120)]
+    assert result(spark.createDataFrame(texts, "doc_id long, text string")) == brute_force(texts)
+
+
+def test_blocks_of_any_size_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 7)
+    monkeypatch.setattr(near, "BLOCK_SEQUENCES", 900)
+    rng = random.Random(9)
+    original = [f"w{i}" for i in range(120)]
+    texts = [(i, " ".join(edited(rng, original, rng.uniform(0.02, 0.14)))) for i in range(90)]
+    assert result(spark.createDataFrame(texts, "doc_id long, text string")) == brute_force(texts)
+
+
 def test_longer_sequences_keep_lightly_edited_texts(spark):
     words = [f"w{i}" for i in range(100)]
     edited = [w + "x" * (i % 20 == 10) for i, w in enumerate(words)]
