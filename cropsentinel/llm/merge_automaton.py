@@ -13,8 +13,8 @@ left part of the next one, before that part was merged further.  The table of
 removed arcs has one entry per merge, instead of one per state and token.
 
 Every prefix of a word has one path, so a word is encoded from left to right by
-table look-ups, without applying merges.  Decoding emits the labels of the
-arcs.
+table look-ups, without applying merges.  Decoding needs the ids alone: it
+emits the label of the arc that each id stands for.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import unicodedata
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,52 +161,61 @@ class MergeAutomaton:
         return tokens
 
 
+def arc_labels(ids: dict[str, int]) -> pa.Array:
+    """The label of each id, at the place that the id names; null where there is none."""
+    labels: list[str | None] = [None] * (max(ids.values(), default=-1) + 1)
+    for label, i in ids.items():
+        labels[i] = label
+    return pa.array(labels, pa.large_string())
+
+
+def decode_ids(token_ids: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """The texts of lists of ids: the labels of the ids, joined by a space."""
+    named = pa.ListArray.from_arrays(token_ids.offsets, labels.take(token_ids.values))
+    return pc.binary_join(named, pa.scalar(" ", labels.type)).cast(pa.string())
+
+
 class WordTokenizer(dict):
     """Splits texts into words as the tokenizer file says and encodes them.
 
-    A dict from stretches without white space to (ids as bytes, labels joined
-    by a space), filled on demand.
+    A dict from stretches without white space to their ids as bytes, filled on
+    demand.
     """
 
     def __init__(self, automaton: MergeAutomaton, pattern: str, special: dict[str, int]) -> None:
         super().__init__()
-        self.older: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, bytes] = {}
         self.automaton, self.pattern = automaton, regex.compile(pattern)
-        self.special = {s: (i.to_bytes(4, "little"), s) for s, i in special.items()}
+        self.special = {s: i.to_bytes(4, "little") for s, i in special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
         self.letters = dict(enumerate(byte_characters()))
         self.codes = {token: i.to_bytes(4, "little") for token, i in automaton.ids.items()}
+        self.labels = arc_labels({**automaton.ids, **special})
 
-    def __missing__(self, stretch: str) -> tuple[bytes, str]:
+    def __missing__(self, stretch: str) -> bytes:
         found = self.older.pop(stretch, None)
         if found is None:
             found = self._encode_stretch(stretch)
         self[stretch] = found
         return found
 
-    def _encode_stretch(self, stretch: str) -> tuple[bytes, str]:
+    def _encode_stretch(self, stretch: str) -> bytes:
         if stretch[0] == "\n":  # a single word in byte characters; white space marks it, as stretches have none
             tokens = self.automaton.encode(stretch[1:])
         elif stretch.isascii() and stretch.isprintable():
             text = stretch.lower()
             if not text.isalpha() or text != stretch:
                 words = [text] if text.isalpha() else self.pattern.findall(text)
-                return self._joined([self[w if w.isalpha() else "\n" + w] for w in words])
+                return b"".join([self[w if w.isalpha() else "\n" + w] for w in words])
             tokens = self.automaton.encode(text)
         else:
             # Lower case goes letter by letter, so a final sigma is like any other.
             text = unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
-            return self._joined(
+            return b"".join(
                 [self["\n" + w.encode().decode("latin-1").translate(self.letters)] for w in self.split(text)]
             )
         codes = self.codes
-        return b"".join([codes[t] for t in tokens]), " ".join(tokens)
-
-    @staticmethod
-    def _joined(words: list[tuple[bytes, str]]) -> tuple[bytes, str]:
-        if len(words) == 1:
-            return words[0]
-        return b"".join([ids for ids, _ in words]), " ".join([labels for _, labels in words])
+        return b"".join([codes[t] for t in tokens])
 
     def split(self, text: str) -> list[str]:
         """The words of a text; characters without a category are no letters yet."""
@@ -214,20 +224,20 @@ class WordTokenizer(dict):
         known = "".join(["\ue000" if unicodedata.category(c) == "Cn" else c for c in text])
         return [text[m.start():m.end()] for m in self.pattern.finditer(known)]
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """The ids of a text as 32-bit integers, and their labels joined by a space."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
         self.automaton.forget_arcs()
         if len(self) > KEPT_WORDS:
             self.older = dict(self)
             self.clear()
-        found: list[tuple[bytes, str]] = []
+        found: list[bytes] = []
         for part in self.marks.split(text) if self.special and "<" in text else [text]:
             if part in self.special:
                 found.append(self.special[part])
             else:
                 words = _SPACE.split(part) if _SEPARATORS.search(part) else part.split()
                 found += [self[w] for w in words if w]
-        return b"".join([x for x, _ in found]), " ".join([x for _, x in found])
+        return b"".join(found)
 
 
 def read_tokenizer(path: str) -> dict:
@@ -260,17 +270,18 @@ def _encoder(tokenizer: WordTokenizer) -> Callable:
     def encode(doc_ids: list, texts: list) -> list:
         found = [tokenizer.encode(t or "") for t in texts]
         offsets = [0]
-        for ids, _ in found:
+        for ids in found:
             offsets.append(offsets[-1] + len(ids) // 4)
-        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join([x for x, _ in found]))])
-        return [doc_ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values), [x for _, x in found]]
+        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(found))])
+        token_ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        return [doc_ids, token_ids, decode_ids(token_ids, tokenizer.labels)]
 
     return encode
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, token_ids and decoded, the labels of the ids.
+    """One row per document: doc_id, token_ids and decoded, the text that the ids decode to.
 
     A null text is encoded as the empty one, which has no tokens.  Repeated
     rows stay; columns besides the id and the text are not read.  The file is
@@ -285,6 +296,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col:
     )
 
 
+def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Turn stored ids (doc_id, token_ids) back into texts: doc_id and text.
+
+    A null list has the empty text.
+    """
+    described = read_tokenizer(tokenizer_path or default_tokenizer_path())
+    ids = encoded.sparkSession.sparkContext.broadcast({**described["vocabulary"], **described["special"]})
+
+    def start():
+        labels = arc_labels(ids.value)
+        return lambda doc_ids, lists: [doc_ids, decode_ids(pa.array([x or [] for x in lists], pa.list_(pa.int32())), labels)]
+
+    return map_columns(encoded.select("doc_id", "token_ids"), start, "doc_id long, text string")
+
+
 _COMPILED: dict[int, WordTokenizer] = {}
 
 

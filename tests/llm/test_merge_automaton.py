@@ -63,6 +63,14 @@ def test_documents_match_the_tokenizers_library(spark, library):
         assert digest.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_stored_ids_decode_without_the_texts(spark, library):
+    lists = [(1, [320, 49407, 1125]), (2, []), (3, None), (4, [5, 5])]
+    decoded = automaton.decode_documents(spark.createDataFrame(lists, "doc_id long, token_ids array<int>"))
+    assert {r.doc_id: r.text for r in decoded.collect()} == {
+        i: library.decode(ids or [], skip_special_tokens=False) for i, ids in lists
+    }
+
+
 def test_corpus_matches_the_tokenizers_library(spark, sf_dir, library):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).collect()}
     for row in automaton.document_tokens(spark, sf_dir).collect():
