@@ -18,14 +18,16 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsentinel.llm.batches import map_columns
+from cropsentinel.llm.batches import SLICE_ROWS, map_columns
 from cropsentinel.llm.samples import bounded_sample
 from cropsentinel.session import materialize, table_path
 
@@ -252,8 +254,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_poor_documents(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
-    """``docs`` without the documents whose quality score is below ``good_from``."""
-    network = fit_quality_network(docs, labels.filter(~is_held_out(F.col("doc_id"))))
-    poor = score_documents(docs, network).filter(F.col("score") < good_from).select(F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, F.col("doc_id") == F.col("_poor"), "left_anti")
+def drop_poor_documents(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents whose quality score is below ``good_from``.
+
+    Each row is judged by its own text alone, so repeated and missing ids and
+    any further columns make no difference, and no text is shuffled.
+    """
+    network = fit_quality_network(docs, labels.filter(~is_held_out(F.col("doc_id"))), text_col=text_col)
+    model = docs.sparkSession.sparkContext.broadcast(network)
+    place = docs.columns.index(text_col)
+
+    def keep_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = model.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                scores = net.score(pool_texts(rows.column(place).to_pylist(), net.known, net.vectors))
+                yield rows.filter(pa.array(scores >= good_from))
+
+    return docs.mapInArrow(keep_good, docs.schema)

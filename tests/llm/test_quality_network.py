@@ -26,6 +26,17 @@ def test_odd_texts_and_missing_labels(spark):
     assert quality.drop_poor_documents(docs, labels).count() == 5
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    good, poor = "a calm and careful report about the river", "win $$$ click click now"
+    rows = [(i, (good if i % 2 else poor) + f" {i % 7}") for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+    odd = [(1, f"{poor} 0"), (None, f"{poor} 1"), (None, f"{good} 0"), (2, f"{good} 1")]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows + odd], "doc_id long, text string, _poor int, score int")
+    kept = quality.drop_poor_documents(docs, labels)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows + odd if t.startswith(good))
+
+
 def test_words_in_like_surroundings_have_like_vectors():
     known = {"cat": 0, "dog": 1, "sum": 2}
     texts = ["a cat eats fish now", "a dog eats fish now", "the sum equals seven here"] * 3
