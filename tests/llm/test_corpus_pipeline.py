@@ -13,7 +13,9 @@ def test_stages_pass_documents_on(spark, sf_dir):
 
 def test_stages_leave_other_columns_alone(spark):
     names = ["_id", "_key", "_copy", "key_", "Own_", "digest_", "kept", "size"]
-    texts = ["one text of some words here", "one text of some words here", "another text with other words", None]
+    # Long enough for the mix, which deals words in blocks.
+    one, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("a", "b"))
+    texts = [one, one, other, None]
     docs = spark.createDataFrame(
         [(i, t, "web", *range(len(names))) for i, t in enumerate(texts)],
         "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names),
