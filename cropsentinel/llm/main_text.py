@@ -36,10 +36,15 @@ from cropsentinel.session import table_path
 #: Pages that the trees are fitted to, at most.
 TRAIN_ROWS = 1_000
 
+#: Characters from which a part without a heading counts as prose.
+PROSE = 200
+
 #: Elements whose content is not text of the page.
 UNREAD = frozenset(
     "script style title textarea noscript iframe template svg select audio video canvas annotation annotation-xml".split()
 )
+#: Those of them that a page cut off in the middle leaves open to its end; others without an end have no content.
+RAW = frozenset("script style title textarea iframe".split())
 #: Elements that run inside a line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -59,7 +64,14 @@ AROUND_WORDS = frozenset(
     "ad ads adv advert adverts advertisement banner sponsor sponsored promo cookie cookies consent gdpr notice alert "
     "sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer header masthead topbar comment comments "
     "reply replies discussion disqus share sharing social related recommended newsletter subscribe signup login search "
-    "popup modal overlay widget toolbar pagination pager tags hidden copyright legal contentinfo complementary".split()
+    "popup modal overlay widget toolbar pagination pager tags hidden copyright legal contentinfo complementary "
+    "partner partners affiliate adsense doubleclick criteo outbrain taboola".split()
+)
+COMMENT_WORDS = frozenset("comment comments reply replies disqus".split())
+#: Those of the words around an article that its own chapters are also called in ids, to link to them.
+TOPIC_WORDS = frozenset(
+    "alert notice banner discussion social share sharing related recommended search hidden copyright legal tags menu "
+    "navigation consent partner partners affiliate promo".split()
 )
 ARTICLE_WORDS = frozenset("article content main post entry story body text".split())
 #: An open element that ends where one of these begins.
@@ -72,7 +84,8 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?]?[a-zA-Z][^>]*+(?:>|\Z)|<[!?][^>]*+>""",
     re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HEADING = re.compile(r"h[1-6]")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -85,17 +98,28 @@ class Page:
     parent: list[int] = field(default_factory=lambda: [-1])
     around: list[int] = field(default_factory=lambda: [0])
     named: list[int] = field(default_factory=lambda: [0])
+    topic: list[int] = field(default_factory=lambda: [0])
     linked: list[int] = field(default_factory=lambda: [0])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def attribute_words(attributes: str) -> tuple[int, int]:
-    """How many words in class, id and role name parts around an article, and the article."""
+def attribute_words(tag: str, attributes: str) -> tuple[int, int, int]:
+    """How many words in class, id and role name parts around an article, the article, and either.
+
+    The last are topic words in ids.  The id of a heading names what the
+    heading is about, so it only counts if it announces reader comments.
+    """
     if not attributes.strip(" /"):
-        return 0, 0
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    words = {w.lower() for w in _WORD.findall(names)}
-    return len(words & AROUND_WORDS) + bool(_HIDDEN.search(attributes)), len(words & ARTICLE_WORDS)
+        return 0, 0, 0
+    words: dict[bool, set[str]] = {False: set(), True: set()}
+    for kind, a, b, c in _NAMES.findall(attributes):
+        words[kind.lower() == "id"].update(w.lower() for w in _WORD.findall(a or b or c))
+    ids = words[True]
+    if _HEADING.fullmatch(tag):
+        ids = ids if ids <= COMMENT_WORDS else set()
+    around = (words[False] & AROUND_WORDS) | (ids & AROUND_WORDS - TOPIC_WORDS)
+    hidden = bool(_HIDDEN.search(attributes))
+    return len(around) + hidden, len((words[False] | ids) & ARTICLE_WORDS), len(ids & TOPIC_WORDS)
 
 
 def read_page(text: str | None) -> Page:
@@ -134,7 +158,7 @@ def read_page(text: str | None) -> Page:
         if name in UNREAD:
             if not ending and not attributes.endswith("/"):
                 end = re.compile(rf"</{name}[^>]*>", re.I).search(text, place)
-                place = end.end() if end else len(text)
+                place = end.end() if end else len(text) if name in RAW else place
             continue
         close_block()
         links = 0
@@ -146,12 +170,13 @@ def read_page(text: str | None) -> Page:
         elif name not in VOID and name not in ("html", "head", "body"):
             if page.tag[open_nodes[-1]] == "p" or name in ENDS_BEFORE.get(page.tag[open_nodes[-1]], ()):
                 open_nodes.pop()
-            around, named = attribute_words(attributes)
+            around, named, topic = attribute_words(name, attributes)
             within = page.tag[open_nodes[-1]] in ARTICLE
             page.tag.append(name)
             page.parent.append(open_nodes[-1])
             page.around.append(around + (name in AROUND and not (name == "header" and within)))
             page.named.append(named + 2 * (name in ARTICLE))
+            page.topic.append(topic)
             page.linked.append(0)
             open_nodes.append(len(page.tag) - 1)
     close_block()
@@ -163,19 +188,25 @@ def regions(page: Page) -> list[int]:
 
     A part around the article holds nothing of it.  An element with most of
     the page's text and its title is no such part, whatever its name: some
-    pages stand in a form as a whole.
+    pages stand in a form as a whole.  Nor is a chapter of the article whose id
+    is a topic word: it has a heading or prose, and less than half of it is links.
     """
     size = len(page.tag)
     chars, title = [0] * size, [t in ARTICLE or t == "h1" for t in page.tag]
+    linked, headed = list(page.linked), [bool(_HEADING.fullmatch(t)) for t in page.tag]
     for node, text in page.blocks:
         chars[node] += len(text)
     for node in range(size - 1, 0, -1):
         chars[page.parent[node]] += chars[node]
         title[page.parent[node]] |= title[node]
-    region = [0] * size
+        linked[page.parent[node]] += linked[node]
+        headed[page.parent[node]] |= headed[node]
+    region, inside = [0] * size, [False] * size
     for node in range(1, size):
-        above = region[page.parent[node]]
-        around = page.around[node] and not (title[node] and 2 * chars[node] > chars[0])
+        above, within = region[page.parent[node]], inside[page.parent[node]]
+        inside[node] = within or page.named[node] > 0
+        chapter = within and 2 * linked[node] < chars[node] and (headed[node] or chars[node] >= PROSE)
+        around = (page.around[node] or page.topic[node] and not chapter) and not (title[node] and 2 * chars[node] > chars[0])
         region[node] = -1 if above < 0 or around else max(above, int(page.tag[node] in ARTICLE))
     return region
 

@@ -38,6 +38,28 @@ def test_parts_around_the_article_go(trees):
     assert main_text.extract_texts([page], trees) == ["\n\n".join(want)]
 
 
+def test_chapters_named_like_other_parts_stay(trees):
+    page = f"""<nav id="menu"><a href="/">Home</a></nav><article><h1>Title</h1><p>{LONG}</p><h2 id="related-work">Related work</h2>
+    <p>{LONG}</p><h2 id="search">Search</h2><p data-id="sidebar">{LONG}</p><section id="social-history"><h2>Social history</h2><p>{LONG}</p>
+    </section><section id="discussion"><p>{LONG}</p></section><div id="related"><h3>More</h3><a href="/1">One more page to read</a></div>
+    <section id="comments"><h2>Comments</h2><p>{LONG}</p></section></article>"""
+    prose = LONG.strip()
+    want = ["Title", prose, "Related work", prose, "Search", prose, "Social history", prose, prose]
+    assert main_text.extract_texts([page], trees) == ["\n\n".join(want)]
+
+
+@pytest.mark.parametrize("tag", ["video", "audio", "canvas", "select", "svg"])
+def test_elements_left_open_do_not_swallow_the_page(trees, tag):
+    page = f"<article><h1>Title</h1><p>{LONG}</p><{tag}><p>{LONG}</p></article>"
+    assert main_text.extract_texts([page], trees) == ["\n\n".join(["Title", LONG.strip(), LONG.strip()])]
+
+
+@pytest.mark.parametrize("name", ["partner-box", "outbrain-unit", "ad-slot", "sponsoredContent"])
+def test_adverts_inside_the_article_go(trees, name):
+    page = f'<article><h1>Title</h1><p>{LONG}</p><div class="{name}"><p>Buy this now.</p></div><p>{LONG}</p></article>'
+    assert main_text.extract_texts([page], trees) == ["\n\n".join(["Title", LONG.strip(), LONG.strip()])]
+
+
 def test_pages_without_names_are_judged_by_shape(trees):
     links = "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(12))
     page = f"<div><ul>{links}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div>"
