@@ -10,7 +10,8 @@ from pyspark.sql.types import NumericType
 
 from cropsentinel.functions.labels import CATEGORY_CUTS, RISK_NAMES, risk_category, risk_label
 from cropsentinel.functions.numeric import safe_div
-from cropsentinel.operators.features import COMPACT_FEATURES, FULL_FEATURES, group_stats, series_window
+from cropsentinel.operators.drift import yearly_drift
+from cropsentinel.operators.features import COMPACT_FEATURES, COMPACT_MEASURES, FULL_FEATURES, group_stats, series_window
 from cropsentinel.operators.ordering import rank_within, seeded_hash, top_k
 from cropsentinel.operators.quantiles import exact_quantiles
 from cropsentinel.plans.features import (
@@ -149,6 +150,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's model inputs depart from those of all earlier years, to tell when to retrain."""
+    return yearly_drift(compact_history(spark, data_dir), COMPACT_MEASURES)
+
+
 def preview_panel(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` current-panel rows by region, crop, year."""
     panel = current_panel(spark, data_dir)

@@ -180,3 +180,28 @@ SELECT * FROM ct
 ORDER BY md5(concat_ws(chr(1), '42', region, crop, CAST(year AS VARCHAR))), region, crop, year
 LIMIT 1000"""
 )
+
+TRAINING_DATA_DRIFT_SQL = (
+    "WITH "
+    + COMPACT_TABLE_CTE
+    + """,
+v AS (
+  SELECT year, feature, value
+  FROM ct UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (year, region, crop, region_code, crop_code, risk_label))))
+),
+sides AS (
+  SELECT y.year, feature, value, CAST(value IS NOT NULL AND v.year = y.year AS INT) AS own,
+    CAST(value IS NOT NULL AND v.year < y.year AS INT) AS old
+  FROM v JOIN (SELECT DISTINCT year FROM ct) y ON v.year <= y.year
+),
+shares AS (
+  SELECT *, sum(own) OVER upto AS own_upto, sum(old) OVER upto AS old_upto, sum(own) OVER side AS n, sum(old) OVER side AS m,
+    min(CASE WHEN old = 1 THEN value END) OVER side AS least, max(CASE WHEN old = 1 THEN value END) OVER side AS greatest
+  FROM sides WINDOW side AS (PARTITION BY year, feature), upto AS (PARTITION BY year, feature ORDER BY value)
+)
+SELECT year, feature, CAST(any_value(n) AS BIGINT) AS rows, CAST(any_value(m) AS BIGINT) AS earlier_rows,
+  CASE WHEN any_value(n) > 0 AND any_value(m) > 0 THEN max(abs(own_upto / n - old_upto / m)) END AS distance,
+  CASE WHEN any_value(n) > 0 AND any_value(m) > 0
+       THEN sum(CASE WHEN own = 1 AND (value < least OR value > greatest) THEN 1 ELSE 0 END) / any_value(n) END AS outside_share
+FROM shares WHERE year > (SELECT min(year) FROM ct) GROUP BY year, feature"""
+)

@@ -20,6 +20,7 @@ from cropsentinel.functions.numeric import finite_or_null
 from cropsentinel.operators.features import COMPACT_FEATURES, COMPACT_MEASURES
 from cropsentinel.operators.impute import attach_one_row, column_medians
 from cropsentinel.operators.lookup import fallback_donors, nearest_year
+from cropsentinel.operators.nearest_change import nearest_lower_class
 from cropsentinel.operators.neighbours import neighbours
 from cropsentinel.operators.trees import score_wide
 from cropsentinel.plans.features import compact_table
@@ -320,6 +321,16 @@ def predict_risk_grid(spark: SparkSession, data_dir: str, years: Sequence[int] =
     return grid
 
 
+def nearest_lower_risk(spark: SparkSession, data_dir: str, years: Sequence[int] = (2023,)) -> DataFrame:
+    """For every cell predicted at risk, the smallest change of each single input that lowers the class."""
+    history, dictionary = compact_table(spark, data_dir)
+    filled, _ = autofill(grid_cells(spark, history, years), history, dictionary)
+    (model,) = stored_models(spark, data_dir, ("boosted",))
+    return nearest_lower_class(
+        filled, model, ["region", "crop", "year"], COMPACT_MEASURES, not_negative=("area_ha", "production_kg")
+    )
+
+
 # -------------------------------------------------------------- scenarios
 
 
