@@ -134,3 +134,31 @@ def test_missing_children_end_in_a_zero_leaf():
     rows = [(0, 0, 0, "yield_anomaly", 0.0, 1, None, None, 10.0), (0, 0, 1, None, None, None, None, 2.0, 5.0)]
     ens = pack_nodes(pd.DataFrame(rows, columns=COLUMNS), "broken", FEATURES)
     assert margins(ens, np.array([[-1.0, 0, 0], [1.0, 0, 0]]))[:, 0] == pytest.approx([2.0, 0.0])
+
+
+def test_leaves_without_a_table_are_explained_alike(monkeypatch):
+    rng = np.random.default_rng(11)
+    ens, X = _random_ensemble(rng), rng.normal(size=(50, 3))
+    X[3, 1] = np.nan
+    tabulated = prepare(ens)
+    monkeypatch.setattr("cropsentinel.operators.shap.TABLE_BYTES", 0)
+    row_by_row = prepare(ens)
+    assert not any(row_by_row.parts) and any(tabulated.parts)
+    assert shap_values(row_by_row, X) == pytest.approx(shap_values(tabulated, X), abs=1e-12)
+    assert tabulated.base + shap_values(tabulated, X).sum(axis=2) == pytest.approx(margins(ens, X), abs=1e-12)
+
+
+def test_importance_works_out_attributions_once(spark):
+    from cropsentinel.plans.explain import importance
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    attr = spark.createDataFrame([("a", 0, -1.0), ("a", 0, 3.0), ("b", 0, 5.0)], "feature string, class_id int, shap double")
+    found = importance(attr.mapInPandas(count, attr.schema)).collect()
+    assert {(r.feature, r.mean_abs_shap, r["rank"]) for r in found} == {("a", 2.0, 2), ("b", 5.0, 1)}
+    assert reads.value == 3
