@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cropsentinel.operators.shap import explain, prepare, shap_values
+from cropsentinel.operators.shap import explain, predicted_shap, prepare, shap_values
 from cropsentinel.operators.trees import margins, pack_nodes, predict_from_margins, score
 
 FEATURES = ["yield_anomaly", "yield_growth_rate", "yield_stability"]
@@ -162,3 +162,15 @@ def test_importance_works_out_attributions_once(spark):
     found = importance(attr.mapInPandas(count, attr.schema)).collect()
     assert {(r.feature, r.mean_abs_shap, r["rank"]) for r in found} == {("a", 2.0, 2), ("b", 5.0, 1)}
     assert reads.value == 3
+
+
+def test_only_the_predicted_class_is_worked_out(monkeypatch):
+    from cropsentinel.operators import shap
+
+    rng = np.random.default_rng(5)
+    ens, X = _random_ensemble(rng), rng.normal(size=(40, 3))
+    model, predicted = prepare(ens), predict_from_margins(margins(ens, X))
+    everything, explained, class_shap = shap_values(model, X), [], shap.class_shap
+    monkeypatch.setattr(shap, "class_shap", lambda m, x, c: explained.append(len(x)) or class_shap(m, x, c))
+    assert predicted_shap(model, X, predicted) == pytest.approx(everything[np.arange(40), predicted])
+    assert sum(explained) == 40
