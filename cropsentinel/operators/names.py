@@ -2,27 +2,33 @@
 
 Two texts within ``d`` edits of each other share a text that each becomes by
 deleting at most ``d`` characters.  Names are therefore joined on these shorter
-variants, and only names that share one are measured.
+variants, and only names that share one are measured.  Names that need few edits
+are settled first, so only the others are looked up by their many shorter variants.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropsentinel.session import materialize
+
+
+def _shorter(v: Column) -> Column:
+    """The texts that ``v`` becomes without one of its characters."""
+    return F.transform(
+        F.sequence(F.lit(1), F.length(v)), lambda i: F.concat(v.substr(F.lit(1), i - 1), v.substr(i + 1, F.length(v)))
+    )
+
 
 def _variants(df: DataFrame, text: str, edits: int) -> DataFrame:
     """Add ``_variant``: the lower-cased text without any 0 to ``edits`` of its characters."""
-    grown = level = df.withColumn("_variant", F.lower(text))
+    levels = [F.array(F.lower(text))]
     for _ in range(edits):
-        v = F.col("_variant")
-        shorter = F.transform(
-            F.sequence(F.lit(1), F.length(v)),
-            lambda i: F.concat(v.substr(F.lit(1), i - 1), v.substr(i + 1, F.length(v))),
-        )
-        level = level.filter(v != "").withColumn("_variant", F.explode(shorter)).distinct()
-        grown = grown.unionByName(level)
-    return grown.distinct()
+        levels.append(F.array_distinct(F.flatten(F.transform(F.filter(levels[-1], lambda v: v != ""), _shorter))))
+    return df.withColumn("_variant", F.explode(F.array_distinct(F.concat(*levels))))
 
 
 def closest_names(names: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -31,15 +37,17 @@ def closest_names(names: DataFrame, known: DataFrame, max_distance: int = 2) ->
     Case doesn't count; of equally close names the first in code-point order is
     suggested.  Output: kind, name, suggestion, distance.
     """
-    # Names too long for any known one have no partner, and would have many variants.
-    longest = known.groupBy("kind").agg((F.max(F.length("known")) + max_distance).alias("_longest"))
-    near = names.select("kind", "name").distinct().join(longest, "kind").filter(F.length("name") <= F.col("_longest"))
-    pairs = (
-        _variants(near.select("kind", "name"), "name", max_distance)
-        .join(_variants(known.select("kind", "known").distinct(), "known", max_distance), ["kind", "_variant"])
-        .select("kind", "name", "known").distinct()
-        .withColumn("distance", F.levenshtein(F.lower("name"), F.lower("known")))
-        .filter(F.col("distance") <= max_distance)
-    )
-    best = pairs.groupBy("kind", "name").agg(F.min(F.struct("distance", "known")).alias("_best"))
+    known = materialize(known.select("kind", "known").distinct())
+    longest = known.groupBy("kind").agg(F.max(F.length(F.lower("known"))).alias("_longest"))
+    left = materialize(names.select("kind", "name").distinct().join(longest, "kind"))
+    found = []
+    for edits in range(max_distance + 1):
+        # Names too long for any known one have no partner, and would have many variants.
+        near = left.filter(F.length(F.lower("name")) <= F.col("_longest") + edits)
+        pairs = _variants(near, "name", edits).join(_variants(known, "known", edits), ["kind", "_variant"])
+        # Pairs are measured where they meet: many share a variant, few are close.
+        close = pairs.withColumn("distance", F.levenshtein(F.lower("name"), F.lower("known"))).filter(F.col("distance") <= edits)
+        found.append(materialize(close.groupBy("kind", "name").agg(F.min(F.struct("distance", "known")).alias("_best"))))
+        left = left.join(found[-1], ["kind", "name"], "left_anti")
+    best = reduce(DataFrame.unionByName, found)
     return best.select("kind", "name", F.col("_best.known").alias("suggestion"), F.col("_best.distance").alias("distance"))

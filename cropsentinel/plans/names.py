@@ -32,7 +32,7 @@ def suggest_known_names(spark: SparkSession, data_dir: str, max_distance: int =
     each is used, so that the most harmful misspellings can be repaired first.
     """
     panel = typed_rows(spark, data_dir)
-    known = reduce(DataFrame.unionByName, [named(panel, kind).distinct() for kind in KINDS]).withColumnRenamed("name", "known")
+    known = materialize(reduce(DataFrame.unionByName, [named(panel, kind).distinct() for kind in KINDS]).withColumnRenamed("name", "known"))
     scenarios = read_scenarios(spark, table_path(data_dir, "scenarios"))
     shapes = flatten_boundaries(read_boundary_collections(spark, table_path(data_dir, "boundary_collections")))
     sources = [(requests(spark, data_dir), kind, "requests") for kind in KINDS]
@@ -40,8 +40,8 @@ def suggest_known_names(spark: SparkSession, data_dir: str, max_distance: int =
     sources += [(shapes, "region", "boundaries")]
     used = reduce(DataFrame.unionByName, [named(df, kind, F.lit(use).alias("use")) for df, kind, use in sources])
     counts = used.groupBy("kind", "name").agg(*[F.count_if(F.col("use") == use).alias(use) for use in USES])
-    unmatched = materialize(
-        counts.join(known.withColumnRenamed("known", "name"), ["kind", "name"], "left_anti")
-    )
+    # Known names are few: sent to the log, they drop its matched rows before any are shuffled.
+    matched = F.broadcast(known.withColumnRenamed("known", "name"))
+    unmatched = materialize(counts.join(matched, ["kind", "name"], "left_anti"))
     found = closest_names(unmatched, known, max_distance)
     return unmatched.join(found, ["kind", "name"], "left").select("kind", "name", "suggestion", "distance", *USES)

@@ -2,7 +2,7 @@
 
 import random
 
-from cropsentinel.operators.names import closest_names
+from cropsentinel.operators.names import _variants, closest_names
 from cropsentinel.plans.names import suggest_known_names
 from cropsentinel.plans.panel import current_panel
 
@@ -57,3 +57,10 @@ def test_names_of_requests_scenarios_and_boundaries(spark, sf_dir):
     for r in got:
         assert [r.requests, r.scenarios, r.boundaries] == counts[r.kind, r.name]
         assert (r.suggestion, r.distance) == closest(r.name, known[r.kind])
+
+
+def test_shorter_variants_are_made_without_a_shuffle(spark):
+    variants = _variants(spark.createDataFrame([("Teff",), ("",)], "name string"), "name", 2)
+    assert "Exchange" not in variants._jdf.queryExecution().toString()
+    want = {"teff", "eff", "tff", "tef", "ff", "ef", "tf", "te"}
+    assert sorted((r.name, r._variant) for r in variants.collect()) == [("", "")] + sorted(("Teff", v) for v in want)
