@@ -174,3 +174,19 @@ def test_only_the_predicted_class_is_worked_out(monkeypatch):
     monkeypatch.setattr(shap, "class_shap", lambda m, x, c: explained.append(len(x)) or class_shap(m, x, c))
     assert predicted_shap(model, X, predicted) == pytest.approx(everything[np.arange(40), predicted])
     assert sum(explained) == 40
+
+
+def test_trees_with_equal_splits_are_walked_once():
+    rng, rows = np.random.default_rng(5), []
+    for tree, (feature, cut) in enumerate([("a", 0.2), ("b", 0.5)]):
+        for c in range(3):
+            rows += [("m", tree, c, 0, feature, cut, 1, 2, None, 2.0), ("m", tree, c, 1, None, None, None, None, rng.random(), 1.0),
+                     ("m", tree, c, 2, None, None, None, None, rng.random(), 1.0)]
+    columns = ["model", "tree_id", "class_id", "node_id", "feature", "threshold", "left_id", "right_id", "value", "cover"]
+    nodes = pd.DataFrame(rows, columns=columns)
+    ens = pack_nodes(nodes, "m", ["a", "b"])
+    assert ens.same_as.tolist() == [0, 1, 0, 1, 0, 1]
+    X = rng.random((50, 2))
+    value = {(r.tree_id, r.class_id, r.node_id): r.value for r in nodes.itertuples()}
+    want = [[value[0, c, 1 if a <= 0.2 else 2] + value[1, c, 1 if b <= 0.5 else 2] for c in range(3)] for a, b in X]
+    assert np.allclose(margins(ens, X), want, rtol=0, atol=1e-15)
