@@ -53,3 +53,19 @@ def test_streamed_answers_equal_the_batch_and_restart_repeats_none(spark, sf_dir
         got = jobs.stream_risk_requests(spark, sf_dir, workdir=str(tmp_path / "answers"))
         assert got.count() == batch.count() > 0
         assert got.exceptAll(batch).count() == 0
+
+
+def test_request_ids_are_kept_on_disk_and_empty_epochs_answer_nothing(spark, sf_dir, tmp_path, monkeypatch):
+    answered = []
+
+    def answer(batch, *rest, original=jobs.answer_requests):
+        answered.append(batch.count())
+        return original(batch, *rest)
+
+    monkeypatch.setattr(jobs, "answer_requests", answer)
+    before = spark.conf.get(jobs.STATE_PROVIDER)
+    jobs.stream_risk_requests(spark, sf_dir, workdir=str(tmp_path / "answers"))
+    # A last epoch without requests only drops ids that are too old to come again.
+    assert len(answered) == 1 and answered[0] > 0
+    assert "RocksDBStateStoreProvider" in (tmp_path / "answers/checkpoint/offsets/0").read_text()
+    assert spark.conf.get(jobs.STATE_PROVIDER) == before
